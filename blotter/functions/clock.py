@@ -56,7 +56,7 @@ def marker_part(stamp: Column | str) -> Column:
 def strict_date(text: Column | str) -> Column:
     """The date of a text that is exactly ``MM/dd/yyyy`` and names a real day, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(_DATE_SHAPE), F.try_to_date(t, F.lit("MM/dd/yyyy")))
+    return F.when(t.rlike(_DATE_SHAPE), F.try_to_date(t, "MM/dd/yyyy"))
 
 
 def strict_stamp_seconds(text: Column | str) -> Column:
@@ -67,7 +67,7 @@ def strict_stamp_seconds(text: Column | str) -> Column:
     wall clock keeps differences free of daylight-saving jumps.
     """
     t = _col(text)
-    day = F.try_to_date(F.substring(t, 1, 10), F.lit("MM/dd/yyyy"))
+    day = F.try_to_date(F.substring(t, 1, 10), "MM/dd/yyyy")
     hh = F.substring(t, 12, 2).try_cast("int")
     mm = F.substring(t, 15, 2).try_cast("int")
     ss = F.substring(t, 18, 2).try_cast("int")
