@@ -130,3 +130,17 @@ def column_modes(df: DataFrame, cols: Sequence[str], count_missing: bool = False
             ).alias(name)
         )
     return counted.agg(*picks)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys`` where NULL matches NULL (a NULL key is a group of its own).
+
+    The right side's key columns are dropped, so each key appears once.
+    """
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        test = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = test if cond is None else cond & test
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+

@@ -33,6 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.aggregates import join_on_keys
 from blotter.workspace import ensure_checkpoint_dir
 
 _LOWER, _DATA, _UPPER = -1, 0, 1
@@ -84,7 +85,7 @@ def count_in_ranges(
     offsets = totals.select(
         "__pid", *keys, F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset")
     )
-    markers = local.where(F.col("__kind") != _DATA).join(offsets, ["__pid", *keys], "left")
+    markers = join_on_keys(local.where(F.col("__kind") != _DATA), offsets, ["__pid", *keys], "left")
     before = F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))
     return markers.groupBy(*probe_cols, *keys).agg(
         (

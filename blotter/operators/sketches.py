@@ -43,7 +43,7 @@ def heavy_hitters(
     """
     cut = 0.75 * support
     k = int(4 / support)
-    summary = df.agg(
+    summary = df.where(F.col(col).isNotNull()).agg(
         F.count(F.col(col)).alias("n"),
         F.expr(f"approx_top_k(`{col}`, {k}, {max_tracked})").alias("top"),
     )

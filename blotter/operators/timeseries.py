@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import strict_date
-from blotter.operators.aggregates import count_by
+from blotter.operators.aggregates import count_by, join_on_keys
 
 
 def with_day(df: DataFrame, text_col: str = "Date", name: str = "day") -> DataFrame:
@@ -74,7 +74,7 @@ def seasonal_forecast(
         "target",
         F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week"),
     ).withColumn(day, F.date_sub(F.col("target"), F.col("week") * 7))
-    joined = lookback.join(counts.select(*keys, day, value), [*keys, day], "left")
+    joined = join_on_keys(lookback, counts.select(*keys, day, value), [*keys, day], "left")
     return joined.groupBy(*keys, F.col("target").alias(day)).agg(
         (F.sum(F.coalesce(F.col(value), F.lit(0))) / F.lit(float(weeks))).alias("forecast_count")
     )
