@@ -77,9 +77,15 @@ HOUR_EXACT_SQL = """(CASE WHEN try_cast(string_split("Time", ':')[1] AS INTEGER)
 
 
 def clean_incidents_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the cleaning job into a fresh folder and return the rows it wrote."""
+    """Run the cleaning job into a fresh folder and return the rows it wrote.
+
+    Later reports of the same application read this folder instead of
+    cleaning again.
+    """
     out = fresh_dir(spark, "clean_incidents")
-    return run_cleaning_job(spark, table_path(folder, "incident_reports"), out)
+    written = run_cleaning_job(spark, table_path(folder, "incident_reports"), out)
+    inputs.remember_cleaned_folder(spark, folder, out)
+    return written
 
 
 MOST_FREQUENT_VALUE_SQL = f"""

@@ -43,6 +43,13 @@ _cleaned_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
+def remember_cleaned_folder(spark: SparkSession, folder: str, out: str) -> None:
+    """Record ``out`` as this application's cleaning output for ``folder``."""
+    key = (spark.sparkContext.applicationId, table_path(folder, "incident_reports"))
+    with _lock:
+        _cleaned_folders[key] = out
+
+
 def cleaned_csv_folder(spark: SparkSession, folder: str) -> str:
     """Folder of the cleaning job's CSV output for ``folder``'s incidents.
 

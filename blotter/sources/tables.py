@@ -14,6 +14,7 @@ commit, so a stopped run leaves no half-written partition behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def quote_name(name: str) -> str:
@@ -35,12 +36,16 @@ def create_table_as(df: DataFrame, name: str, location: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write Parquet partitioned by ``partition_cols``, replacing only touched partitions.
 
-    Rows are first clustered by the partition columns so each task writes few
-    partitions (one open file per partition and task), which bounds the number
-    of files at scale.
+    Rows are range-partitioned by the partition columns and then by a hash of
+    the whole row, so each task writes one or a few partition values (few
+    files), and a partition value holding a large share of the rows is split
+    across as many tasks as its size needs instead of landing in one.
     """
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("__spread")
     (
-        df.repartition(*partition_cols)
+        df.withColumn("__spread", spread)
+        .repartitionByRange(*partition_cols, "__spread")
+        .drop("__spread")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
