@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import strict_stamp_seconds
 from blotter.operators.dedupe import latest_versions
 from blotter.operators.places import grid_counts, has_coordinates
-from blotter.operators.range_count import count_in_ranges
-from blotter.operators.spatial import connected_regions, point_pairs_within
+from blotter.operators.proximity import near_counts
+from blotter.operators.spatial import connected_regions
 from blotter.plans import inputs
 
 # DuckDB: seconds of a well-formed 'MM/dd/yyyy hh:mm:ss AM' text on the wall clock.
@@ -80,50 +80,13 @@ GROUP BY a.id
 """
 
 
-def near_repeat_counts(
-    events: DataFrame,
-    radius_m: float = 200.0,
-    window_s: int = 7 * 86400,
-    salt_buckets: int = 32,
-) -> DataFrame:
-    """For each event (``ID``, ``lat``, ``lon``, ``t``): other events within
-    ``radius_m`` metres and ``window_s`` seconds (both inclusive).
-
-    1. Distinct points are paired with the points within the radius
-       (:func:`point_pairs_within`), so the spatial join works on places, not
-       on incidents: a place with very many incidents is still one point.
-    2. Each event is attached to the neighbour points of its own point.  That
-       join is salted: events get one of ``salt_buckets`` salts and the point
-       pairs are copied once per salt, so the events of a hot place spread
-       over that many tasks.
-    3. For each (event, neighbour point) the events of that point inside the
-       time window are counted by :func:`count_in_ranges`, which sorts instead
-       of pairing events.  Summing over neighbour points and removing the
-       event itself gives its near-repeat count.
-    """
-    points = events.select("lat", "lon").distinct()
-    pairs = point_pairs_within(points, "lat", "lon", radius_m)
-    salted_pairs = pairs.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    salted_events = events.withColumn("__salt", F.pmod(F.xxhash64("ID"), F.lit(salt_buckets)).cast("int"))
-    probes = salted_events.join(
-        salted_pairs,
-        (salted_events["lat"] == salted_pairs["a_lat"])
-        & (salted_events["lon"] == salted_pairs["a_lon"])
-        & (salted_events["__salt"] == salted_pairs["__salt"]),
-    ).select("ID", "b_lat", "b_lon", "t")
-    data = events.select(F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "t")
-    counts = count_in_ranges(data, probes, ["b_lat", "b_lon"], "t", ["ID"], -window_s, window_s)
-    return counts.groupBy("ID").agg((F.sum("n") - F.lit(1)).cast("long").alias("near_count"))
-
-
-def near_repeat_burglaries(spark: SparkSession, folder: str) -> DataFrame:
-    """For each burglary, other burglaries within 200 m and seven days.
-
-    Burglaries are taken from the latest version of every incident; the time
-    is the well-formed event stamp on the wall clock.
+def burglary_events(raw: DataFrame) -> DataFrame:
+    """Burglaries of the latest version of every incident: ``ID``, ``lat``, ``lon``, ``t``.
+
+    Only the columns the count needs go through the de-duplication shuffle;
+    ``t`` is the well-formed event stamp in seconds on the wall clock.
     """
-    raw = inputs.raw(spark, folder).select("ID", "Date", "Primary Type", "Latitude", "Longitude", "Updated On")
-    latest = latest_versions(raw)
+    latest = latest_versions(raw.select("ID", "Date", "Primary Type", "Latitude", "Longitude", "Updated On"))
     burglaries = latest.where(
         (F.col("Primary Type") == "BURGLARY") & has_coordinates(F.col("Latitude"), F.col("Longitude"))
     ).select(
@@ -131,5 +94,11 @@ def near_repeat_burglaries(spark: SparkSession, folder: str) -> DataFrame:
         F.col("Latitude").alias("lat"),
         F.col("Longitude").alias("lon"),
         strict_stamp_seconds(F.col("Date")).alias("t"),
-    ).where(F.col("t").isNotNull())
-    return near_repeat_counts(burglaries)
+    )
+    return burglaries.where(F.col("t").isNotNull())
+
+
+def near_repeat_burglaries(spark: SparkSession, folder: str, hot_threshold: int = 64) -> DataFrame:
+    """For each burglary, other burglaries within 200 m and seven days (both inclusive)."""
+    events = burglary_events(inputs.raw(spark, folder))
+    return near_counts(events, 200.0, 7 * 86400, hot_threshold=hot_threshold)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -57,3 +58,38 @@ def test_point_pairs_respect_radius(spark):
     pairs = {(r["a_lat"], r["b_lat"]) for r in point_pairs_within(df, "lat", "lon", 200.0).collect()}
     assert (41.0, 41.001) in pairs and (41.001, 41.002) in pairs and (41.0, 41.0) in pairs
     assert (41.0, 41.002) not in pairs and (41.0, 41.01) not in pairs
+
+
+def _haversine(a, b):
+    import math
+
+    p1, p2 = math.radians(a[0]), math.radians(b[0])
+    dp, dl = p2 - p1, math.radians(b[1]) - math.radians(a[1])
+    h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+    return 2 * 6_371_000.0 * math.asin(math.sqrt(h))
+
+
+@pytest.mark.parametrize("hot_threshold", [3, 1000])
+def test_near_counts_match_brute_force(spark, hot_threshold):
+    import random
+
+    from blotter.operators.proximity import near_counts
+
+    # made-up events: a crowded place, a ring of places around it, scattered places
+    rng = random.Random(5)
+    events = []
+    for i in range(40):
+        events.append((i, 41.0, -87.0, rng.randrange(0, 30 * 86400)))
+    for i in range(40, 160):
+        lat = 41.0 + rng.uniform(-0.004, 0.004)
+        lon = -87.0 + rng.uniform(-0.005, 0.005)
+        events.append((i, lat, lon, rng.randrange(0, 30 * 86400)))
+    events.append((500, 41.0, -87.0, 7 * 86400))  # exactly one window after the 0 s stamp if present
+    df = spark.createDataFrame(events, "ID long, lat double, lon double, t long")
+    got = {r["ID"]: r["near_count"] for r in near_counts(df, 200.0, 7 * 86400, hot_threshold=hot_threshold).collect()}
+    for eid, lat, lon, t in events:
+        expected = sum(
+            1 for oid, olat, olon, ot in events
+            if oid != eid and abs(ot - t) <= 7 * 86400 and _haversine((lat, lon), (olat, olon)) <= 200.0
+        )
+        assert got[eid] == expected
