@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.range_count import count_in_ranges
-from blotter.operators.spatial import EARTH_RADIUS_M, haversine_m, point_pairs_within
+from blotter.operators.spatial import EARTH_RADIUS_M, haversine_m
 
 
 def _sphere_xyz(lat: Column, lon: Column) -> list[Column]:
@@ -75,11 +75,13 @@ def _ordinary_counts(events: DataFrame, radius_m: float, window_s: int) -> DataF
     return events.select("ID").join(counted, "ID", "left").select("ID", F.coalesce("n", F.lit(0)).alias("n"))
 
 
-def _near_hot_places(events: DataFrame, hot: DataFrame, radius_m: float) -> DataFrame:
+def _near_hot_places(events: DataFrame, hot: DataFrame, radius_m: float, small: bool) -> DataFrame:
     """(event ``ID``, ``h_lat``, ``h_lon``) for every hot place within the radius of the event.
 
-    The small hot side is exploded over the 27 neighbouring cubes of edge R and
-    equi-joined on the event's cube.
+    The hot side is exploded over the 27 neighbouring cubes of edge R and
+    equi-joined on the event's cube; it is broadcast when ``small`` (its size
+    was measured), since a shuffle on the cube of a crowded place would put
+    all of that place's events in one task.
     """
     cube = [F.floor(v / F.lit(radius_m)) for v in _sphere_xyz(F.col("lat"), F.col("lon"))]
     keyed_events = events.select("ID", "lat", "lon", *[c.alias(f"q{i}") for i, c in enumerate(cube)])
@@ -91,7 +93,7 @@ def _near_hot_places(events: DataFrame, hot: DataFrame, radius_m: float) -> Data
     keyed_hot = keyed_hot.select(
         "h_lat", "h_lon", *[(F.col(f"b{i}") + F.col(f"s{i}")).alias(f"q{i}") for i in range(3)]
     )
-    pairs = keyed_events.join(keyed_hot, ["q0", "q1", "q2"])
+    pairs = keyed_events.join(F.broadcast(keyed_hot) if small else keyed_hot, ["q0", "q1", "q2"])
     close = haversine_m(F.col("lat"), F.col("lon"), F.col("h_lat"), F.col("h_lon")) <= F.lit(radius_m)
     return pairs.where(close).select("ID", "h_lat", "h_lon")
 
@@ -114,7 +116,8 @@ def near_counts(
     )
     hot = per_place.where(F.col("events") >= hot_threshold).select("h_lat", "h_lon")
     hot_places = hot.count()
-    hot_side = F.broadcast(hot) if hot_places <= broadcast_limit else hot
+    small = hot_places <= broadcast_limit
+    hot_side = F.broadcast(hot) if small else hot
 
     tagged = events.join(
         hot_side.withColumn("__hot", F.lit(True)),
@@ -128,7 +131,7 @@ def near_counts(
     if hot_places > 0:
         # every event (ordinary or hot) against the hot places near it; a hot
         # event's own place is among them, so its own row is counted once there
-        near_hot = _near_hot_places(tagged.select("ID", "lat", "lon"), hot_side, radius_m)
+        near_hot = _near_hot_places(tagged.select("ID", "lat", "lon"), hot, radius_m, small)
         probes = near_hot.join(tagged.select("ID", "t"), "ID")
         data = crowded.select(F.col("lat").alias("h_lat"), F.col("lon").alias("h_lon"), "t")
         hot_hits = count_in_ranges(data, probes, ["h_lat", "h_lon"], "t", ["ID"], -window_s, window_s)
@@ -150,6 +153,3 @@ def near_counts(
     return all_ids.join(totals, "ID", "left").select(
         "ID", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("near_count")
     )
-
-
-__all__ = ["near_counts", "point_pairs_within"]
