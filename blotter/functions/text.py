@@ -27,9 +27,12 @@ def nan_text(c: Column) -> Column:
     """True when the value reads as the number NaN (``NaN``, ``nan``, `` NAN ``...).
 
     Uses ``try_cast`` so ordinary text is simply not NaN instead of raising;
-    NULL gives false.
+    NULL gives false.  Text that reads as NaN always contains ``nan`` in some
+    case, so the cheap ``contains`` test runs first and the number parse, which
+    is costly on ordinary text, only runs on the few values that pass it.
     """
-    return F.coalesce(F.isnan(c.cast("string").try_cast("double")), F.lit(False))
+    text = c.cast("string")
+    return F.lower(text).contains("nan") & F.coalesce(F.isnan(text.try_cast("double")), F.lit(False))
 
 
 def can_hold_nan(dtype: T.DataType) -> bool:
