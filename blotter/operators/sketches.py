@@ -30,22 +30,32 @@ def heavy_hitters(
     support: float = 0.01,
     max_tracked: int = 20_000,
     name: str = "approx_count",
+    fan_in: int = 256,
 ) -> DataFrame:
     """Values of ``col`` that account for at least ``support`` of its non-NULL rows.
 
-    Uses Spark's frequent-items sketch (``approx_top_k``): each value's count
-    estimate is off by at most about ``3.5 / max_tracked`` of the rows (0.02%
-    at the default), far inside a reporting band from ``support / 2`` to
-    ``support``.  A value is reported when its estimate reaches the middle of
-    that band, so every value at or above ``support`` is found and none below
-    ``support / 2`` is.  Candidates are capped at ``4 / support`` values,
-    which exceeds the number that can reach the cut.
+    Uses Spark's frequent-items sketch: each value's count estimate is off by
+    at most about ``3.5 / max_tracked`` of the rows (0.02% at the default), far
+    inside a reporting band from ``support / 2`` to ``support``.  A value is
+    reported when its estimate reaches the middle of that band, so every value
+    at or above ``support`` is found and none below ``support / 2`` is.
+    Candidates are capped at ``4 / support`` values, more than can reach the cut.
+
+    The sketches merge in a two-level tree: each task's sketch goes to one of
+    ``fan_in`` groups (by task partition), the groups merge in parallel, and
+    only ``fan_in`` sketches meet in the final merge.  A single global
+    aggregate would send one sketch per task to one reducer.
     """
     cut = 0.75 * support
     k = int(4 / support)
-    summary = df.where(F.col(col).isNotNull()).agg(
-        F.count(F.col(col)).alias("n"),
-        F.expr(f"approx_top_k(`{col}`, {k}, {max_tracked})").alias("top"),
+    present = df.where(F.col(col).isNotNull())
+    grouped = present.groupBy(F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("__group")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k_accumulate(`{col}`, {max_tracked})").alias("sketch"),
+    )
+    summary = grouped.agg(
+        F.sum("n").alias("n"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {max_tracked}), {k})").alias("top"),
     )
     items = summary.select("n", F.explode("top").alias("t"))
     return items.where(F.col("t.count") >= F.col("n") * F.lit(cut)).select(
