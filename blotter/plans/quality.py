@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.dedupe import latest_versions
+from blotter.sources.incidents import incident_updates
 from blotter.operators.quality import beat_district, missing_profile, shared_keys, validation_reasons
 from blotter.plans import inputs
 from blotter.schema import EXPORT_HEADERS, RAW_SCHEMA
@@ -130,3 +131,36 @@ def beat_district_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per incident ID: the version with the latest well-formed update time."""
     return latest_versions(inputs.raw(spark, folder))
+
+
+def _latest_sql(source: str) -> str:
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in EXPORT_HEADERS)
+    stamp = """(CASE WHEN regexp_full_match(updated_on,
+        '[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)')
+      AND try_strptime(substr(updated_on, 1, 10), '%m/%d/%Y') IS NOT NULL
+     THEN CAST(epoch(try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p')) AS BIGINT) END)"""
+    columns = ", ".join(f'{name} AS "{header}"' for name, header in EXPORT_HEADERS.items())
+    return f"""
+SELECT {columns} FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {stamp} DESC NULLS LAST, {order}) AS version_rank
+    FROM ({source}) s
+) WHERE version_rank = 1
+"""
+
+
+DEDUPE_INCIDENTS_SQL = _latest_sql("SELECT * FROM incident_reports")
+
+CURRENT_INCIDENTS_SQL = _latest_sql("SELECT * FROM incident_reports UNION ALL SELECT * FROM incident_updates")
+
+
+def current_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The current state of every incident: exported rows merged with the change feed.
+
+    ``incident_updates`` carries newer versions (arrest made, place corrected,
+    offence reclassified) and incidents not yet exported.  Both tables are
+    unioned and every ID keeps its latest version, as :func:`dedupe_incidents`
+    does for the export alone; repeated feed rows collapse.
+    """
+    versions = inputs.raw(spark, folder).unionByName(incident_updates(spark, folder))
+    return latest_versions(versions)
+
