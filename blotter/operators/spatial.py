@@ -71,8 +71,9 @@ def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     cell starts with itself as label and repeatedly takes the smallest label
     among itself and its neighbours until no label changes; the label is then
     the region's smallest cell (by ``cell_lat``, then ``cell_lon``).  Each
-    round is a join and an aggregate; labels are checkpointed every round so
-    the plan does not grow with the number of rounds.
+    round also lets a cell take the label of the cell its label names
+    (pointer jumping), which cuts the rounds needed on long chains.  Labels
+    are checkpointed every round so the plan does not grow with the rounds.
 
     Returns ``cells`` with ``region_lat`` and ``region_lon``.
     """
@@ -102,12 +103,25 @@ def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .groupBy(F.col("a_lat").alias("cell_lat"), F.col("a_lon").alias("cell_lon"))
             .agg(F.min("label").alias("offer"))
         )
-        updated = labels.join(offered, ["cell_lat", "cell_lon"], "left").select(
+        stepped = labels.join(offered, ["cell_lat", "cell_lon"], "left").select(
             "cell_lat",
             "cell_lon",
+            F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("__changed"),
-        ).checkpoint(eager=True)
+        )
+        # pointer jumping: also take the current label of the cell named by the label
+        targets = stepped.select(
+            F.col("cell_lat").alias("t_lat"), F.col("cell_lon").alias("t_lon"), F.col("label").alias("jump")
+        )
+        updated = stepped.join(
+            targets, (F.col("label.lat") == F.col("t_lat")) & (F.col("label.lon") == F.col("t_lon")), "left"
+        ).select(
+            "cell_lat",
+            "cell_lon",
+            F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"),
+            "old",
+        )
+        updated = updated.withColumn("__changed", F.col("label") < F.col("old")).drop("old").checkpoint(eager=True)
         changed = updated.where(F.col("__changed")).limit(1).count()
         labels = updated.drop("__changed")
         if changed == 0:
