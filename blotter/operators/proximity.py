@@ -116,6 +116,8 @@ def near_counts(
     )
     hot = per_place.where(F.col("events") >= hot_threshold).select("h_lat", "h_lon")
     hot_places = hot.count()
+    # sorted streams hold about one row per event and two per probe
+    stream_rows = 3 * events.count()
     small = hot_places <= broadcast_limit
     hot_side = F.broadcast(hot) if small else hot
 
@@ -134,7 +136,9 @@ def near_counts(
         near_hot = _near_hot_places(tagged.select("ID", "lat", "lon"), hot, radius_m, small)
         probes = near_hot.join(tagged.select("ID", "t"), "ID")
         data = crowded.select(F.col("lat").alias("h_lat"), F.col("lon").alias("h_lon"), "t")
-        hot_hits = count_in_ranges(data, probes, ["h_lat", "h_lon"], "t", ["ID"], -window_s, window_s)
+        hot_hits = count_in_ranges(
+            data, probes, ["h_lat", "h_lon"], "t", ["ID"], -window_s, window_s, expected_rows=stream_rows
+        )
         own = tagged.select("ID", F.when(F.col("hot"), F.lit(1)).otherwise(F.lit(0)).alias("own"))
         from_hot = (
             hot_hits.groupBy("ID").agg(F.sum("n").alias("n"))
@@ -144,7 +148,9 @@ def near_counts(
         # hot events against the ordinary events near their own place
         around = near_hot.join(ordinary.select("ID", "t"), "ID").select("h_lat", "h_lon", "t")
         hot_probes = crowded.select("ID", F.col("lat").alias("h_lat"), F.col("lon").alias("h_lon"), "t")
-        from_ordinary = count_in_ranges(around, hot_probes, ["h_lat", "h_lon"], "t", ["ID"], -window_s, window_s)
+        from_ordinary = count_in_ranges(
+            around, hot_probes, ["h_lat", "h_lon"], "t", ["ID"], -window_s, window_s, expected_rows=stream_rows
+        )
         counts = counts.unionByName(from_hot).unionByName(
             from_ordinary.select("ID", "n", F.lit("around").alias("part"))
         )

@@ -49,6 +49,8 @@ def count_in_ranges(
     hi: int,
     name: str = "n",
     partitions: int | None = None,
+    expected_rows: int | None = None,
+    rows_per_partition: int = 2_000_000,
 ) -> DataFrame:
     """For each probe row: ``probe_cols``, ``keys`` and ``name`` = data rows with equal
     ``keys`` and ``time`` in ``[probe time + lo, probe time + hi]`` (both ends inclusive).
@@ -56,6 +58,11 @@ def count_in_ranges(
     ``data`` needs ``keys`` and ``time``; ``probes`` needs ``probe_cols``, ``keys``
     and ``time``.  ``probe_cols`` (disjoint from ``keys``) together with ``keys``
     must identify a probe row.  Times are integers.
+
+    The sorted stream has one row per data row and two per probe.  Its number
+    of range partitions is ``partitions`` when given, else enough partitions of
+    ``rows_per_partition`` rows for ``expected_rows`` stream rows, and never
+    fewer than ``spark.sql.shuffle.partitions``.
     """
     spark = data.sparkSession
     ensure_checkpoint_dir(spark)
@@ -70,7 +77,10 @@ def count_in_ranges(
         .unionByName(probes.select(*keys, (t + F.lit(lo)).alias("__t"), F.lit(_LOWER).alias("__kind"), *probe_cols))
         .unionByName(probes.select(*keys, (t + F.lit(hi)).alias("__t"), F.lit(_UPPER).alias("__kind"), *probe_cols))
     )
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        -(-(expected_rows or 0) // rows_per_partition),
+    )
     ranged = stream.repartitionByRange(n, *keys, "__t", "__kind").withColumn("__pid", F.spark_partition_id())
     running = Window.partitionBy("__pid", *keys).orderBy("__t", "__kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -127,3 +127,13 @@ def test_rank_keeps_ties(spark):
     df = spark.createDataFrame([(1, "A", 5), (1, "B", 5), (1, "C", 1), (None, "A", 2)], "d int, t string, n long")
     got = sorted((r["d"] or 0, r["t"], r["rank"]) for r in rank_within(df, ["d"], "n", 1).collect())
     assert got == [(0, "A", 1), (1, "A", 1), (1, "B", 1)]
+
+
+def test_cluster_settings_scale_with_input():
+    from blotter.settings import cluster_settings
+
+    small = cluster_settings(10 * 1024 * 1024, total_cores=8)
+    big = cluster_settings(100 * 1024**4, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024 * 1024)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
