@@ -14,14 +14,29 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_by(
-    df: DataFrame, keys: Sequence[str], col: str, name: str, rsd: float = 0.01
+    df: DataFrame,
+    keys: Sequence[str],
+    col: str,
+    name: str,
+    lg_k: int = 14,
+    fan_in: int = 64,
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL ``col`` values per group.
+    """HyperLogLog estimate of distinct non-NULL ``col`` values per group.
 
-    ``rsd`` is the relative standard deviation of the estimate (1% by default,
-    so an error above 15% is a 15-sigma event).  An all-NULL group gives 0.
+    ``lg_k`` sets the sketch size (2^lg_k buckets); 14 gives a relative
+    standard error near 0.8%, so an error above 15% is far out of reach, and
+    small groups are counted exactly.  An all-NULL group gives 0.
+
+    Sketches merge in a two-level tree: every group first merges its task
+    sketches in ``fan_in`` sub-groups (by task partition) in parallel, then the
+    sub-group sketches are united per group.  With few groups, a single level
+    would leave one reducer per group merging one sketch per task.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(F.col(col), rsd).alias(name))
+    sub = df.groupBy(*keys, F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("__sub")).agg(
+        F.hll_sketch_agg(F.col(col), lg_k).alias("__sketch")
+    )
+    united = sub.groupBy(*keys).agg(F.hll_union_agg("__sketch").alias("__sketch"))
+    return united.select(*keys, F.hll_sketch_estimate("__sketch").cast("long").alias(name))
 
 
 def heavy_hitters(
