@@ -1,7 +1,7 @@
 """Inputs shared by the reports: raw, cleaned and de-duplicated incidents.
 
 Every report takes the folder holding the tables (``incident_reports.parquet``
-and its reference tables) and derives what it needs lazily, so Catalyst sees
+and its lookup tables) and derives what it needs lazily, so Catalyst sees
 the whole plan from the Parquet scan to the result.
 """
 

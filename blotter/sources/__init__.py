@@ -1,4 +1,4 @@
-"""Sources and sinks: the incident export, reference tables, CSV folders and tables."""
+"""Sources and sinks: the incident export, lookup tables, CSV folders and tables."""
 
 from blotter.sources.csv import read_csv, write_csv
 from blotter.sources.incidents import (

@@ -1,4 +1,4 @@
-"""Readers for the incident export and its two reference tables.
+"""Readers for the incident export and its two lookup tables.
 
 The export arrives either as Parquet with lower-case stored names or as the
 city's CSV with its original headers.  Both readers return the same 22 columns
