@@ -114,3 +114,13 @@ def test_sql_script(spark, golden):
     )
     assert _rows(by_district) == [(None, "robbery", 1), (1, "ROBBERY", 3), (1, "BATTERY", 1),
                                   (2, "KIDNAPPING", 2), (2, "ROBBERY", 1), (10, "THEFT", 1)]
+
+
+def test_command_line_jobs(spark, golden):
+    from blotter.cli import parse_args, run
+
+    root, path, _ = golden
+    cleaned = os.path.join(root, "cli-cleaned")
+    assert run(spark, parse_args(["clean", "--input", path, "--output", cleaned])) == 9
+    assert run(spark, parse_args(["hours", "--input", cleaned, "--output", os.path.join(root, "cli-hours")])) == 6
+    assert run(spark, parse_args(["sql", "--input", path, "--output", os.path.join(root, "cli-sql")])) == 7
