@@ -43,9 +43,17 @@ _cleaned_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
+def _application(spark: SparkSession) -> str:
+    """The Spark application id, or the session's identity where it is not exposed."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return f"session-{id(spark)}"
+
+
 def remember_cleaned_folder(spark: SparkSession, folder: str, out: str) -> None:
     """Record ``out`` as this application's cleaning output for ``folder``."""
-    key = (spark.sparkContext.applicationId, table_path(folder, "incident_reports"))
+    key = (_application(spark), table_path(folder, "incident_reports"))
     with _lock:
         _cleaned_folders[key] = out
 
@@ -57,7 +65,7 @@ def cleaned_csv_folder(spark: SparkSession, folder: str) -> str:
     of the same application read its output, as the analysis jobs read the
     cleaning job's published folder.
     """
-    key = (spark.sparkContext.applicationId, table_path(folder, "incident_reports"))
+    key = (_application(spark), table_path(folder, "incident_reports"))
     with _lock:
         out = _cleaned_folders.get(key)
         if out is None:
