@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import date_part, marker_part, time_part
 from blotter.functions.text import (
     can_hold_nan,
-    is_missing,
     nan_text,
     safe_identifier,
     sanitize,
@@ -148,9 +147,3 @@ def clean_incidents(raw: DataFrame, fill: str = "both", count_missing: bool = Fa
 def updated_incidents(raw: DataFrame) -> DataFrame:
     """The SQL script's filtered table: 13 columns of rows that have an ``Updated On``."""
     return raw.where(F.col("Updated On").isNotNull()).select(*[F.col(f"`{c}`") for c in SQL_FILTERED_COLUMNS])
-
-
-def missing_mask(df: DataFrame, col: str) -> Column:
-    """NULL-or-NaN test for one column of ``df``, chosen by its type."""
-    dtype = {f.name: f.dataType for f in df.schema.fields}[col]
-    return is_missing(F.col(col), dtype)

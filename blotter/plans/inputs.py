@@ -10,10 +10,8 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean_incidents, rename_spaces
-from blotter.operators.dedupe import latest_versions
 from blotter.plans.jobs import run_cleaning_job
 from blotter.sources.incidents import incident_reports, table_path
 from blotter.workspace import fresh_dir
@@ -34,11 +32,6 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return clean_incidents(raw(spark, folder))
 
 
-def deduped(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per incident ID: its latest exported version (see ``latest_versions``)."""
-    return latest_versions(raw(spark, folder))
-
-
 _cleaned_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -73,7 +66,3 @@ def cleaned_csv_folder(spark: SparkSession, folder: str) -> str:
             run_cleaning_job(spark, key[1], out)
             _cleaned_folders[key] = out
     return out
-
-
-def has_location(df: DataFrame) -> DataFrame:
-    return df.where(F.col("Location").isNotNull())

@@ -124,3 +124,34 @@ def test_command_line_jobs(spark, golden):
     assert run(spark, parse_args(["clean", "--input", path, "--output", cleaned])) == 9
     assert run(spark, parse_args(["hours", "--input", cleaned, "--output", os.path.join(root, "cli-hours")])) == 6
     assert run(spark, parse_args(["sql", "--input", path, "--output", os.path.join(root, "cli-sql")])) == 7
+
+
+def test_partitioned_store_reads_back_unchanged(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.plans import inputs
+    from blotter.plans.storage import read_store, store_cleaned
+    from conftest import table_folder
+
+    cleaned = inputs.cleaned(spark, table_folder("odd"))
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "incidents")
+    store_cleaned(cleaned, path)
+    back = read_store(spark, path)
+    assert back.columns == cleaned.columns
+    assert back.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(back).count() == 0
+    # a rerun of one year's rows replaces only that year's partitions
+    store_cleaned(cleaned.where(F.col("Year") == 2020), path)
+    assert read_store(spark, path).count() == cleaned.count()
+
+
+def test_quarantine_reasons_summary(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.operators.quality import count_reasons
+    from blotter.plans import quality
+    from conftest import table_folder
+
+    quarantined = quality.validate_incidents(spark, table_folder("odd"))
+    summary = {r["reason"]: r["rows"] for r in count_reasons(quarantined).collect()}
+    assert sum(summary.values()) == quarantined.select(F.sum(F.size("reasons"))).first()[0]
+    assert set(summary) <= {"bad_area", "bad_date", "bad_type", "no_location", "year_mismatch"}
