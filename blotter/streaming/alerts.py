@@ -12,9 +12,13 @@ Each micro-batch's output is written to ``<events>/batch=<id>``; replaying a
 batch after a failure rewrites the same folder, so the sink is idempotent.
 The current alert table is the largest count per key over all batches.
 
-Late rows of any age are counted (no watermark), so the state holds one small
-entry per (location, day) that has seen a robbery; on a large feed use a
-state store backed by RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+By default late rows of any age are counted (no watermark), so the state
+holds one small entry per (location, day) that has seen a robbery; on a large
+feed use a state store backed by RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).  With ``max_lateness_days``
+the stream instead keeps a watermark that far behind the latest day seen:
+rows older than it are dropped and each day's state is removed once the
+watermark passes it, which bounds the state to the last few days.
 """
 
 from __future__ import annotations
@@ -44,8 +48,11 @@ def robbery_rows(rows: DataFrame) -> DataFrame:
     return rows.where(located).select("Location", day.alias("day")).where(F.col("day").isNotNull())
 
 
-def _track(threshold: int):
+def _track(threshold: int, max_lateness_days: int | None):
     def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         added = sum(len(b) for b in batches)
         seen, alerted = state.get if state.exists else (0, False)
         seen += added
@@ -55,6 +62,9 @@ def _track(threshold: int):
         elif alerted and added:
             kind = "count"
         state.update((seen, alerted))
+        if max_lateness_days is not None:
+            day_start = pd.Timestamp(key[1]).tz_localize("UTC")
+            state.setTimeoutTimestamp(int((day_start + pd.Timedelta(days=1)).timestamp() * 1000))
         if kind is not None:
             yield pd.DataFrame(
                 {"Location": [key[0]], "day": [key[1]], "robbery_count": [seen], "kind": [kind]}
@@ -72,15 +82,25 @@ def start_robbery_alerts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     pattern: str = "incident_reports*.parquet",
+    max_lateness_days: int | None = None,
 ) -> StreamingQuery:
-    """Start the alert stream over the incident files arriving in ``source``."""
+    """Start the alert stream over the incident files arriving in ``source``.
+
+    ``max_lateness_days`` (default: none) bounds the state as described above.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{events}/batch={batch_id}")
 
     robberies = robbery_rows(incident_stream(spark, source, pattern, max_files_per_trigger))
+    timeout = GroupStateTimeout.NoTimeout
+    if max_lateness_days is not None:
+        robberies = robberies.withColumn("__event", F.to_timestamp(F.col("day"))).withWatermark(
+            "__event", f"{max_lateness_days} days"
+        )
+        timeout = GroupStateTimeout.EventTimeTimeout
     tracked = robberies.groupBy("Location", "day").applyInPandasWithState(
-        _track(threshold), EVENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        _track(threshold, max_lateness_days), EVENT_SCHEMA, STATE_SCHEMA, "update", timeout
     )
     writer = (
         tracked.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)

@@ -84,3 +84,19 @@ def test_alerts_raised_once_across_restart(spark):
     assert log == [("(1, 1)", "2024-03-04", 3)]
     current = [(r["Location"], str(r["day"]), r["robbery_count"]) for r in current_alerts(spark, f"{work}/events").collect()]
     assert current == [("(1, 1)", "2024-03-04", 4)]
+
+
+def test_alerts_with_lateness_bound_drop_old_rows(spark):
+    source = tempfile.mkdtemp(prefix="alerts-late-in-")
+    work = tempfile.mkdtemp(prefix="alerts-late-work-")
+    old_day, new_day = "03/04/2024 10:00:00 PM", "03/20/2024 10:00:00 PM"
+    _robbery_file(f"{source}/incident_reports-1.parquet", [
+        (1, old_day, "ROBBERY", "(1, 1)"), (2, old_day, "ROBBERY", "(1, 1)"),
+        (3, new_day, "ROBBERY", "(2, 2)"), (4, new_day, "ROBBERY", "(2, 2)"), (5, new_day, "ROBBERY", "(2, 2)"),
+    ])
+    start_robbery_alerts(spark, source, f"{work}/ckpt", f"{work}/events", max_lateness_days=2).awaitTermination()
+    # a third robbery for the old day arrives far behind the watermark: it is dropped
+    _robbery_file(f"{source}/incident_reports-2.parquet", [(6, old_day, "ROBBERY", "(1, 1)")])
+    start_robbery_alerts(spark, source, f"{work}/ckpt", f"{work}/events", max_lateness_days=2).awaitTermination()
+    got = sorted((r["Location"], str(r["day"]), r["robbery_count"]) for r in current_alerts(spark, f"{work}/events").collect())
+    assert got == [("(2, 2)", "2024-03-20", 3)]
