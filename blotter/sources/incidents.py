@@ -31,15 +31,18 @@ def read_incidents(spark: SparkSession, path: str) -> DataFrame:
     return with_export_headers(spark.read.parquet(path))
 
 
-def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_incident_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read the city's CSV export (header row) with the typed export schema.
 
     An explicit schema replaces type inference, which would cost a full extra
-    pass over the input before any work starts.
+    pass over the input before any work starts.  Lines are read as records, so
+    even a single very large export file splits into many tasks; set
+    ``multi_line`` for exports whose quoted values contain line breaks (each
+    file is then read by one task).
     """
     return (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .schema(RAW_SCHEMA)
         .csv(path)
     )
