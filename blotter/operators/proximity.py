@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.range_count import count_in_ranges
 from blotter.operators.spatial import EARTH_RADIUS_M, haversine_m
+from blotter.workspace import ensure_checkpoint_dir
 
 
 def _sphere_xyz(lat: Column, lon: Column) -> list[Column]:
@@ -109,8 +110,12 @@ def near_counts(
     ``window_s`` seconds (both inclusive) of each event.
 
     ``events`` has one row per ``ID`` with ``lat``, ``lon`` (degrees, not NULL
-    or NaN) and integer time ``t`` (seconds, not NULL).
+    or NaN) and integer time ``t`` (seconds, not NULL).  They are checkpointed
+    once, since every branch below reads them: whatever produced them (such
+    as a de-duplication shuffle) runs a single time.
     """
+    ensure_checkpoint_dir(events.sparkSession)
+    events = events.select("ID", "lat", "lon", "t").checkpoint(eager=True)
     per_place = events.groupBy(F.col("lat").alias("h_lat"), F.col("lon").alias("h_lon")).agg(
         F.count(F.lit(1)).alias("events")
     )
