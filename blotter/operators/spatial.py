@@ -78,6 +78,7 @@ def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     Returns ``cells`` with ``region_lat`` and ``region_lon``.
     """
     ensure_checkpoint_dir(cells.sparkSession)
+    cells = cells.checkpoint(eager=True)
     nodes = cells.select("cell_lat", "cell_lon")
     steps = F.array(*[F.lit(v) for v in (-1, 0, 1)])
     moved = (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.clock import strict_date
 from blotter.operators.aggregates import count_by, join_on_keys
+from blotter.workspace import ensure_checkpoint_dir
 
 
 def with_day(df: DataFrame, text_col: str = "Date", name: str = "day") -> DataFrame:
@@ -64,6 +65,9 @@ def seasonal_forecast(
     ``explode`` per group; the look-back counts are fetched by an equi-join
     on (group, day) against the aggregated series.
     """
+    ensure_checkpoint_dir(counts.sparkSession)
+    # the series is small (groups x days) and read three times below
+    counts = counts.checkpoint(eager=True)
     last_day = counts.agg(F.max(F.col(day)).alias("last")).scalar()
     groups = counts.select(*keys).distinct()
     targets = groups.select(

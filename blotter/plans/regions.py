@@ -11,6 +11,7 @@ from blotter.operators.places import grid_counts, has_coordinates
 from blotter.operators.proximity import near_counts
 from blotter.operators.spatial import connected_regions
 from blotter.plans import inputs
+from blotter.workspace import ensure_checkpoint_dir
 
 # DuckDB: seconds of a well-formed 'MM/dd/yyyy hh:mm:ss AM' text on the wall clock.
 STAMP_SECONDS_SQL = """(CASE WHEN regexp_full_match({0},
@@ -44,8 +45,13 @@ FROM hot h JOIN label l ON l.a_lat = h.cell_lat AND l.a_lon = h.cell_lon
 
 
 def hot_cells(df: DataFrame, cells_per_degree: int = 200, share: float = 0.01) -> DataFrame:
-    """Grid cells whose row count is at least ``share`` of the largest cell's count."""
-    counts = grid_counts(df, cells_per_degree)
+    """Grid cells whose row count is at least ``share`` of the largest cell's count.
+
+    The cell counts are checkpointed once (they are few: one row per occupied
+    cell), so the largest count and the filter do not each rescan the input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = grid_counts(df, cells_per_degree).checkpoint(eager=True)
     largest = counts.agg(F.max("crime_count")).scalar()
     return counts.where(F.col("crime_count") >= F.lit(share) * largest)
 
