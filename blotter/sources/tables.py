@@ -14,7 +14,6 @@ commit, so a stopped run leaves no half-written partition behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def quote_name(name: str) -> str:
@@ -36,16 +35,15 @@ def create_table_as(df: DataFrame, name: str, location: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write Parquet partitioned by ``partition_cols``, replacing only touched partitions.
 
-    Rows are range-partitioned by the partition columns and then by a hash of
-    the whole row, so each task writes one or a few partition values (few
-    files), and a partition value holding a large share of the rows is split
-    across as many tasks as its size needs instead of landing in one.
+    Rows are shuffled by the partition columns with Spark's ``rebalance``
+    hint: each task then writes one or a few partition values (few files),
+    and adaptive execution splits a partition value holding a large share of
+    the rows into advisory-sized pieces instead of leaving it to one task,
+    and merges small ones.  Unlike a range repartition it needs no sampling
+    pass over the input.
     """
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("__spread")
     (
-        df.withColumn("__spread", spread)
-        .repartitionByRange(*partition_cols, "__spread")
-        .drop("__spread")
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
