@@ -155,3 +155,24 @@ def test_quarantine_reasons_summary(spark):
     summary = {r["reason"]: r["rows"] for r in count_reasons(quarantined).collect()}
     assert sum(summary.values()) == quarantined.select(F.sum(F.size("reasons"))).first()[0]
     assert set(summary) <= {"bad_area", "bad_date", "bad_type", "no_location", "year_mismatch"}
+
+
+def test_missing_csv_folder_is_an_error(spark):
+    from pyspark.errors import AnalysisException
+
+    from blotter.sources.csv import read_csv
+
+    missing = os.path.join(tempfile.mkdtemp(prefix="absent-"), "no-such-folder")
+    with pytest.raises(AnalysisException):
+        read_csv(spark, missing).collect()
+
+
+def test_sql_script_rerun_replaces_tables(spark):
+    from blotter.plans import sql_script
+    from conftest import table_folder
+
+    folder = table_folder("sf0.001")
+    first = {r["table_name"]: r["row_count"] for r in sql_script.sql_script_run(spark, folder).collect()}
+    second = {r["table_name"]: r["row_count"] for r in sql_script.sql_script_run(spark, folder).collect()}
+    assert first == second and len(first) == 7
+    assert spark.table("filtered_data").count() == first["filtered_data"]
