@@ -101,7 +101,7 @@ def grid_cell_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_locations_by_district(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of distinct exact locations per district (HyperLogLog++)."""
+    """Estimated number of distinct exact locations per district (HyperLogLog sketches)."""
     return approx_distinct_by(inputs.raw(spark, folder), ["District"], "Location", "approx_locations")
 
 
