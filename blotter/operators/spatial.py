@@ -1,4 +1,4 @@
-"""Spatial operators: great-circle distance, radius pairs and connected grid regions."""
+"""Spatial operators: great-circle distance and connected grid regions."""
 
 from __future__ import annotations
 
@@ -19,50 +19,6 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
 
 
-def _sphere_cells(lat: Column, lon: Column, size_m: float) -> list[Column]:
-    """Indexes of the cube (edge ``size_m``) holding the point on the Earth-sized sphere.
-
-    Two points closer than ``size_m`` along the surface are closer than
-    ``size_m`` in a straight line, so each coordinate differs by less than one
-    cube edge and their cubes are neighbours.  This holds at every latitude,
-    unlike a latitude-longitude grid whose cells shrink towards the poles.
-    """
-    p, l = F.radians(lat), F.radians(lon)
-    x = F.lit(EARTH_RADIUS_M) * F.cos(p) * F.cos(l)
-    y = F.lit(EARTH_RADIUS_M) * F.cos(p) * F.sin(l)
-    z = F.lit(EARTH_RADIUS_M) * F.sin(p)
-    return [F.floor(v / F.lit(size_m)).alias(n) for v, n in ((x, "__cx"), (y, "__cy"), (z, "__cz"))]
-
-
-def point_pairs_within(points: DataFrame, lat: str, lon: str, radius_m: float) -> DataFrame:
-    """All ordered pairs of distinct-coordinate points within ``radius_m`` (self pairs included).
-
-    ``points`` holds one row per point.  Each point is keyed by its cube;
-    candidates come from an equi-join with the 27 neighbouring cubes and are
-    kept when their great-circle distance is at most ``radius_m``.  The work
-    grows with the number of points near each other, not with their square.
-    Output columns: ``a_lat, a_lon, b_lat, b_lon``.
-    """
-    keyed = points.select(F.col(lat).alias("p_lat"), F.col(lon).alias("p_lon"), *_sphere_cells(F.col(lat), F.col(lon), radius_m))
-    steps = F.array(*[F.lit(v) for v in (-1, 0, 1)])
-    shifted = (
-        keyed.withColumn("__dx", F.explode(steps))
-        .withColumn("__dy", F.explode(steps))
-        .withColumn("__dz", F.explode(steps))
-        .select(
-            F.col("p_lat").alias("a_lat"),
-            F.col("p_lon").alias("a_lon"),
-            (F.col("__cx") + F.col("__dx")).alias("__cx"),
-            (F.col("__cy") + F.col("__dy")).alias("__cy"),
-            (F.col("__cz") + F.col("__dz")).alias("__cz"),
-        )
-    )
-    other = keyed.select(F.col("p_lat").alias("b_lat"), F.col("p_lon").alias("b_lon"), "__cx", "__cy", "__cz")
-    pairs = shifted.join(other, ["__cx", "__cy", "__cz"])
-    near = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= F.lit(radius_m)
-    return pairs.where(near).select("a_lat", "a_lon", "b_lat", "b_lon")
-
-
 def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Label 8-connected groups of grid cells by their smallest cell.
 
