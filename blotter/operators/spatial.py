@@ -19,6 +19,24 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
 
 
+def _propagate(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """One step: take the smallest label among the cell and its neighbours, then the
+    label of the cell that label names (pointer jumping)."""
+    offered = (
+        edges.join(labels.withColumnRenamed("cell_lat", "b_lat").withColumnRenamed("cell_lon", "b_lon"), ["b_lat", "b_lon"])
+        .groupBy(F.col("a_lat").alias("cell_lat"), F.col("a_lon").alias("cell_lon"))
+        .agg(F.min("label").alias("offer"))
+    )
+    stepped = labels.join(offered, ["cell_lat", "cell_lon"], "left").select(
+        "cell_lat", "cell_lon", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+    )
+    targets = stepped.select(F.col("cell_lat").alias("t_lat"), F.col("cell_lon").alias("t_lon"), F.col("label").alias("jump"))
+    jumped = stepped.join(targets, (F.col("label.lat") == F.col("t_lat")) & (F.col("label.lon") == F.col("t_lon")), "left")
+    return jumped.select(
+        "cell_lat", "cell_lon", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
+    )
+
+
 def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Label 8-connected groups of grid cells by their smallest cell.
 
@@ -27,9 +45,10 @@ def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     cell starts with itself as label and repeatedly takes the smallest label
     among itself and its neighbours until no label changes; the label is then
     the region's smallest cell (by ``cell_lat``, then ``cell_lon``).  Each
-    round also lets a cell take the label of the cell its label names
-    (pointer jumping), which cuts the rounds needed on long chains.  Labels
-    are checkpointed every round so the plan does not grow with the rounds.
+    step also lets a cell take the label of the cell its label names
+    (pointer jumping), which cuts the steps needed on long chains.  Labels
+    are checkpointed every two steps so the plan does not grow with the
+    rounds, and the loop stops at the first round that changes nothing.
 
     Returns ``cells`` with ``region_lat`` and ``region_lon``.
     """
@@ -53,32 +72,17 @@ def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     ).checkpoint(eager=True)
     labels = nodes.select(
         "cell_lat", "cell_lon", F.struct(F.col("cell_lat").alias("lat"), F.col("cell_lon").alias("lon")).alias("label")
-    ).checkpoint(eager=True)
+    )
     for _ in range(max_rounds):
-        offered = (
-            edges.join(labels.withColumnRenamed("cell_lat", "b_lat").withColumnRenamed("cell_lon", "b_lon"), ["b_lat", "b_lon"])
-            .groupBy(F.col("a_lat").alias("cell_lat"), F.col("a_lon").alias("cell_lon"))
-            .agg(F.min("label").alias("offer"))
-        )
-        stepped = labels.join(offered, ["cell_lat", "cell_lon"], "left").select(
-            "cell_lat",
-            "cell_lon",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
-        # pointer jumping: also take the current label of the cell named by the label
-        targets = stepped.select(
-            F.col("cell_lat").alias("t_lat"), F.col("cell_lon").alias("t_lon"), F.col("label").alias("jump")
-        )
-        updated = stepped.join(
-            targets, (F.col("label.lat") == F.col("t_lat")) & (F.col("label.lon") == F.col("t_lon")), "left"
-        ).select(
-            "cell_lat",
-            "cell_lon",
-            F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"),
-            "old",
+        # two propagation steps per checkpoint: half the jobs, at most one idle step at the end
+        stepped = _propagate(_propagate(labels, edges), edges)
+        old = labels.select("cell_lat", "cell_lon", F.col("label").alias("old"))
+        updated = (
+            stepped.join(old, ["cell_lat", "cell_lon"])
+            .withColumn("__changed", F.col("label") < F.col("old"))
+            .drop("old")
+            .checkpoint(eager=True)
         )
-        updated = updated.withColumn("__changed", F.col("label") < F.col("old")).drop("old").checkpoint(eager=True)
         changed = updated.where(F.col("__changed")).limit(1).count()
         labels = updated.drop("__changed")
         if changed == 0:
