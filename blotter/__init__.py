@@ -12,7 +12,9 @@ scan and plan partial aggregation.  The sub-packages are:
   top-k, data-quality checks, spatial grids, range counting, sketches);
 * ``plans``     -- the jobs and reports, each a function of a session and
   the folder holding the tables;
-* ``streaming`` -- incremental versions of the hour count and robbery alerts.
+* ``streaming`` -- incremental versions of the hour count and robbery alerts;
+* ``settings``  -- Spark settings sized to the input for cluster runs;
+* ``cli``       -- the command line that runs one batch job per invocation.
 """
 
 __version__ = "0.1.0"
