@@ -176,3 +176,20 @@ def test_sql_script_rerun_replaces_tables(spark):
     second = {r["table_name"]: r["row_count"] for r in sql_script.sql_script_run(spark, folder).collect()}
     assert first == second and len(first) == 7
     assert spark.table("filtered_data").count() == first["filtered_data"]
+
+
+def test_command_line_report_by_name(spark):
+    from blotter.cli import parse_args, run
+    from blotter.plans.catalogue import REPORTS
+    from conftest import table_folder
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-report-"), "by_type")
+    rows = run(spark, parse_args(["report", "--name", "arrest_rate_by_type", "--input", table_folder("sf0.001"),
+                                  "--output", out]))
+    assert rows == REPORTS["arrest_rate_by_type"](spark, table_folder("sf0.001")).count()
+    collisions = os.path.join(tempfile.mkdtemp(prefix="cli-report-"), "collisions")
+    rows = run(spark, parse_args(["report", "--name", "case_number_collisions", "--input", table_folder("odd"),
+                                  "--output", collisions]))
+    assert rows == REPORTS["case_number_collisions"](spark, table_folder("odd")).count()
+    with pytest.raises(SystemExit):
+        run(spark, parse_args(["report", "--name", "no_such_report", "--input", ".", "--output", out]))
