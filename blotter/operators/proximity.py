@@ -17,8 +17,10 @@
   ordinary neighbours the same way, keyed by their own place.
 
 Hot places are few by construction (at most events / ``hot_threshold``).
-Their list is broadcast when its measured size is below ``broadcast_limit``
-rows and joined by shuffle otherwise.
+Their list is broadcast when its measured size is at most ``broadcast_limit``
+places (the neighbour lookup expands it 27-fold, so the default keeps the
+broadcast side near 1.4 million small rows) and joined by shuffle otherwise,
+where adaptive execution splits the crowded keys.
 """
 
 from __future__ import annotations
@@ -104,7 +106,7 @@ def near_counts(
     radius_m: float = 200.0,
     window_s: int = 7 * 86400,
     hot_threshold: int = 64,
-    broadcast_limit: int = 1_000_000,
+    broadcast_limit: int = 50_000,
 ) -> DataFrame:
     """``ID`` and ``near_count``: other events within ``radius_m`` metres and
     ``window_s`` seconds (both inclusive) of each event.
