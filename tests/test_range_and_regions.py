@@ -60,8 +60,8 @@ def _haversine(a, b):
     return 2 * 6_371_000.0 * math.asin(math.sqrt(h))
 
 
-@pytest.mark.parametrize("hot_threshold", [3, 1000])
-def test_near_counts_match_brute_force(spark, hot_threshold):
+@pytest.mark.parametrize("hot_threshold,broadcast_limit", [(3, 50_000), (3, 0), (1000, 50_000)])
+def test_near_counts_match_brute_force(spark, hot_threshold, broadcast_limit):
     import random
 
     from blotter.operators.proximity import near_counts
@@ -77,7 +77,8 @@ def test_near_counts_match_brute_force(spark, hot_threshold):
         events.append((i, lat, lon, rng.randrange(0, 30 * 86400)))
     events.append((500, 41.0, -87.0, 7 * 86400))  # exactly one window after the 0 s stamp if present
     df = spark.createDataFrame(events, "ID long, lat double, lon double, t long")
-    got = {r["ID"]: r["near_count"] for r in near_counts(df, 200.0, 7 * 86400, hot_threshold=hot_threshold).collect()}
+    counts = near_counts(df, 200.0, 7 * 86400, hot_threshold=hot_threshold, broadcast_limit=broadcast_limit)
+    got = {r["ID"]: r["near_count"] for r in counts.collect()}
     for eid, lat, lon, t in events:
         expected = sum(
             1 for oid, olat, olon, ot in events
