@@ -137,3 +137,15 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024 * 1024)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_apply_settings_sets_runtime_keys_only(spark):
+    from blotter.settings import apply_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    apply_settings(spark, {"spark.sql.shuffle.partitions": "13", "spark.executor.memory": "1g"})
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "13"
+        assert spark.conf.get("spark.executor.memory", None) != "1g"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
