@@ -193,3 +193,22 @@ def test_command_line_report_by_name(spark):
     assert rows == REPORTS["case_number_collisions"](spark, table_folder("odd")).count()
     with pytest.raises(SystemExit):
         run(spark, parse_args(["report", "--name", "no_such_report", "--input", ".", "--output", out]))
+
+
+def test_export_with_line_breaks_in_values(spark):
+    from blotter.sources.incidents import read_incident_csv
+
+    # made-up export rows; the first description spans two lines inside quotes
+    header = GOLDEN_CSV.splitlines()[0]
+    body = (
+        '1,C1,01/01/2024 12:05:00 AM,B1,031A,ROBBERY,"LINE ONE\nLINE TWO",STREET,true,false,101,1,1,8,08B,'
+        '10,20,2024,02/01/2024,41.1,-87.1,"(41.1, -87.1)"\n'
+        '2,C2,01/01/2024 12:59:59 AM,B1,031A,ROBBERY,D,STREET,false,false,101,1,1,8,08B,'
+        '10,20,2024,02/01/2024,41.1,-87.1,"(41.1, -87.1)"\n'
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="multiline-"), "export.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + body)
+    rows = read_incident_csv(spark, path, multi_line=True).orderBy("ID").collect()
+    assert [r["ID"] for r in rows] == [1, 2]
+    assert rows[0]["Description"] == "LINE ONE\nLINE TWO"
