@@ -84,7 +84,6 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     def share(count: Column) -> Column:
         return F.when(n_words > 0, count / n_words).otherwise(0.0)
 
-    stop_words = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS)])
     counted = repeated.select(
         "row",
         n_words.cast("long").alias("n_words"),
@@ -94,7 +93,7 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
         F.coalesce(F.when(F.size("repeated") > 0, _covered(F.col("repeated"), WINDOW)), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
         share(F.regexp_count("txt", F.lit("!!"))).alias("shouted_share"),
-        share(F.size(F.filter("words", lambda w: F.array_contains(stop_words, w)))).alias("stop_word_share"),
+        share(F.size(F.filter("words", lambda w: w.isin(STOP_WORDS)))).alias("stop_word_share"),
         share(
             F.size(
                 F.filter(
