@@ -51,9 +51,8 @@ def _encoding(ranks_file: str):
     return encoding, ends
 
 
-def encode(text: str, ranks_file: str) -> list[int]:
-    encoding, _ = _encoding(ranks_file)
-    return encoding.encode(text, allowed_special="all") if _SPECIAL in text else encoding.encode_ordinary(text)
+def encode(text: str, ranks_file: str) -> np.ndarray:
+    return _encoding(ranks_file)[0].encode_to_numpy(text, allowed_special="all")
 
 
 def best_cuts(positions: np.ndarray, prices: np.ndarray, length: int) -> list[int]:
@@ -87,17 +86,16 @@ def plan_windows(ids: np.ndarray, document_ends: np.ndarray, sentence_end: np.nd
 
     What is left for the last window is cut at powers of two, which need no padding.
     """
-    sentences = np.flatnonzero(sentence_end[ids]) + 1
-    natural = np.union1d(sentences, document_ends)
-    natural = np.union1d(natural, [0, len(ids)])
-    gaps = np.diff(natural)
-    long_gaps = np.flatnonzero(gaps > INNER_STEP)
-    inner = [np.arange(natural[g] + INNER_STEP, natural[g + 1], INNER_STEP) for g in long_gaps]
-    positions = np.union1d(natural, np.concatenate(inner)) if inner else natural
-    positions = positions.astype(np.int64)
-    prices = np.full(len(positions), INNER_CUT)
-    prices[np.searchsorted(positions, sentences)] = SENTENCE_CUT
-    prices[np.searchsorted(positions, document_ends)] = 0
+    price = np.full(len(ids) + 1, -1, dtype=np.int64)  # -1: no cut here
+    price[1:][sentence_end[ids]] = SENTENCE_CUT
+    price[0] = 0
+    price[document_ends] = 0
+    natural = np.flatnonzero(price >= 0)
+    steps = np.diff(natural) - 1
+    for step in range(INNER_STEP, int(steps.max(initial=0)) + 1, INNER_STEP):
+        price[natural[:-1][steps >= step] + step] = INNER_CUT
+    positions = np.flatnonzero(price >= 0)
+    prices = price[positions]
     cuts = best_cuts(positions, prices, length)
     start, end = (cuts[-2] if len(cuts) > 1 else 0), cuts[-1]
     tail = []
@@ -111,7 +109,7 @@ def _pieces(ids: np.ndarray, sizes: np.ndarray, sentence_end: np.ndarray, length
     """Pieces of a stream of documents with these numbers of ids."""
     ends = np.cumsum(sizes)
     windows = plan_windows(ids, ends, sentence_end, length)
-    stops = np.union1d(ends, windows)
+    stops = np.flatnonzero(np.bincount(np.concatenate((ends, windows))))
     starts = np.concatenate(([0], stops[:-1]))
     document = np.searchsorted(ends, starts, side="right")
     window = np.searchsorted(windows, starts, side="right")
@@ -144,13 +142,14 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = 1024, text: s
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, sentence_end = _encoding(ranks_file)
+        end = np.array([END_OF_DOCUMENT], dtype="<u4")
         sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
             keys, texts = batch.columns
             waiting, size, first = [], 0, 0
             for i in range(len(texts) + 1):
                 if i < len(texts):
-                    ids = np.array(encode(texts[i].as_py(), ranks_file) + [END_OF_DOCUMENT], dtype="<u4")
+                    ids = np.append(encode(texts[i].as_py(), ranks_file), end)
                     waiting.append(ids)
                     size += len(ids)
                 if waiting and (size >= STREAM_TOKENS or i == len(texts)):
