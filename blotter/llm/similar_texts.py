@@ -5,7 +5,7 @@ compared with one of them, the hub: the set that meets most others, usually
 the text that the others were edited from.  So the work grows with the number
 of sets, not of pairs.  Two similar sets that the hub leaves apart share
 shingles outside it; they meet again under these, with another hub, until a
-turn links nothing new.  Every comparison is exact and uses the whole texts.
+turn connects nothing new.  Every comparison is exact and uses the whole texts.
 """
 
 from __future__ import annotations
@@ -61,26 +61,33 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["node", "hub", "linked", "signatures"])
 
 
-def _with_hubs(signed: DataFrame) -> DataFrame:
-    """Distinct pairs of ``node`` and ``hub`` of the signatures that several nodes have."""
+def _with_hubs(signed: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+    """Distinct pairs of ``node`` and ``hub`` of the signatures that several nodes have.
+
+    With ``roots``, only pairs of nodes that are not connected yet.
+    """
     members = Window.partitionBy("signature")
-    met = (
-        signed.select("node", F.explode("signatures").alias("signature"))
-        .withColumn("members", F.count(F.lit(1)).over(members))
-        .where("members > 1")
-    )
+    met = signed.select("node", F.explode("signatures").alias("signature"))
+    apart = F.count(F.lit(1)).over(members) > 1
+    if roots is None:
+        met = met.withColumn("root", F.col("node"))
+    else:
+        met = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = F.min("root").over(members) < F.max("root").over(members)
+    met = met.withColumns({"members": F.count(F.lit(1)).over(members), "apart": apart}).where("apart")
     met = met.withColumn("meets", F.sum("members").over(Window.partitionBy("node")))
-    hub = F.max(F.struct("meets", "node")).over(members)["node"]
-    return met.select("node", hub.alias("hub")).where("node <> hub").distinct()
+    hub = F.max(F.struct("meets", "node", "root")).over(members)
+    pairs = met.withColumn("hub", hub).where("node <> hub.node" if roots is None else "root <> hub.root")
+    return pairs.select("node", F.col("hub.node").alias("hub")).distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` (the smallest node) of every node in ``links`` (a, b) but the roots.
+    """``node`` and ``root`` (the smallest node) of every node in ``links`` (pairs of nodes) but the roots.
 
     Every node is linked to the smallest of its neighbours in turn, first the
     larger and then the smaller ones, until all point at their root.
     """
-    edges, before = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")), None
+    edges, before = links.toDF("a", "b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")), None
     least = F.min("v").over(Window.partitionBy("u"))
     while True:
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
@@ -112,7 +119,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     # Equal sets of different batches are one node; any of their texts will do.
     texts = stored.where("signatures is not null").select("node", text_or_empty(F.col("row")[text]).cast("binary").alias("text"))
 
-    pairs, level, compared = _with_hubs(stored.where("signatures is not null")), 0, None
+    pairs, level, roots = _with_hubs(stored.where("signatures is not null")), 0, None
     while True:
         pairs = pairs.checkpoint()
         wanted = pairs.select("node").union(pairs.select("hub")).distinct()
@@ -121,12 +128,13 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         both.mapInArrow(_compare, _COMPARED).write.parquet(f"{folder}/compared/level={level}")
         compared = spark.read.schema(f"{_COMPARED}, level int").parquet(f"{folder}/compared")
         latest = compared.where(F.col("level") == level)
-        if latest.where("linked").isEmpty():
+        links = latest.where("linked").select("node", "hub")
+        if level and links.isEmpty():
             break
-        pairs = _with_hubs(latest).join(compared.select("node", "hub"), ["node", "hub"], "left_anti")
+        roots = connected(links if roots is None else links.union(roots))
+        pairs = _with_hubs(latest, roots).join(compared.select("node", "hub"), ["node", "hub"], "left_anti")
         level += 1
 
-    roots = connected(compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     placed = stored.select("number", F.col("row")[key].alias("key"), "node").join(roots, "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
     first = F.struct(F.col("key").isNull().alias("unknown"), "key", "number")
