@@ -102,7 +102,8 @@ def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
         yield pd.DataFrame({"weights": [learn([(x, y) for _, x, y in examples]).tobytes()]})
 
     texts = sample.select("order", text_or_empty("text").alias("text"), F.col("label").cast("int").alias("label"))
-    return np.frombuffer(texts.repartition(1).mapInPandas(fit, "weights binary").first()[0], dtype=np.float32)
+    learnt = texts.repartition(1).mapInPandas(fit, "weights binary").first()
+    return np.frombuffer(learnt[0], dtype=np.float32) if learnt else np.zeros(BUCKETS, dtype=np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
