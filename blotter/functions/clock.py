@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import token
 
-_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_STAMP_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_STAMP_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -54,14 +54,14 @@ def missing_profile(df: DataFrame) -> DataFrame:
 def shared_keys(df: DataFrame, key: str, member: str, count_name: str, list_name: str) -> DataFrame:
     """Values of ``key`` used by at least two distinct ``member`` values, with those members.
 
-    (key, member) pairs are de-duplicated first (a shuffle with partial
-    aggregation, so repeated rows collapse inside each task), then counted per
-    key; only keys that collide gather their member list.
+    The keys with two different members are found first, by their least and
+    greatest one; only these gather their members.
     """
     pairs = df.where(F.col(f"`{key}`").isNotNull()).select(
         F.col(f"`{key}`").alias("k"), F.col(f"`{member}`").alias("m")
-    ).distinct()
-    per_key = pairs.groupBy("k").agg(
+    )
+    shared = pairs.groupBy("k").agg(F.min("m").alias("low"), F.max("m").alias("high")).where("low < high")
+    per_key = pairs.join(shared, "k", "left_semi").distinct().groupBy("k").agg(
         F.count(F.col("m")).alias(count_name), F.sort_array(F.collect_list(F.col("m"))).alias(list_name)
     )
     return per_key.where(F.col(count_name) >= 2)

@@ -25,7 +25,8 @@ def approx_distinct_by(
 
     ``lg_k`` sets the sketch size (2^lg_k buckets); 14 gives a relative
     standard error near 0.8%, so an error above 15% is far out of reach, and
-    small groups are counted exactly.  An all-NULL group gives 0.
+    small groups are counted exactly.  An all-NULL group gives 0.  The sketch
+    would skip an empty text, so every value gets a sign in front.
 
     Sketches merge in a two-level tree: every group first merges its task
     sketches in ``fan_in`` sub-groups (by task partition) in parallel, then the
@@ -33,7 +34,7 @@ def approx_distinct_by(
     would leave one reducer per group merging one sketch per task.
     """
     sub = df.groupBy(*keys, F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("__sub")).agg(
-        F.hll_sketch_agg(F.col(col), lg_k).alias("__sketch")
+        F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k).alias("__sketch")
     )
     united = sub.groupBy(*keys).agg(F.hll_union_agg("__sketch").alias("__sketch"))
     return united.select(*keys, F.hll_sketch_estimate("__sketch").cast("long").alias(name))
@@ -43,14 +44,13 @@ def heavy_hitters(
     df: DataFrame,
     col: str,
     support: float = 0.01,
-    max_tracked: int = 20_000,
     name: str = "approx_count",
     fan_in: int = 256,
 ) -> DataFrame:
     """Values of ``col`` that account for at least ``support`` of its non-NULL rows.
 
     Uses Spark's frequent-items sketch: each value's count estimate is off by
-    at most about ``3.5 / max_tracked`` of the rows (0.02% at the default), far
+    at most about a fiftieth of ``support`` (down to a support of 0.02%), far
     inside a reporting band from ``support / 2`` to ``support``.  A value is
     reported when its estimate reaches the middle of that band, so every value
     at or above ``support`` is found and none below ``support / 2`` is.
@@ -62,6 +62,7 @@ def heavy_hitters(
     aggregate would send one sketch per task to one reducer.
     """
     cut = 0.75 * support
+    max_tracked = min(1_000_000, int(200 / support))
     k = int(4 / support)
     present = df.where(F.col(col).isNotNull())
     grouped = present.groupBy(F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("__group")).agg(

@@ -7,8 +7,6 @@ the whole plan from the Parquet scan to the result.
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleaning import clean_incidents, rename_spaces
@@ -32,37 +30,8 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return clean_incidents(raw(spark, folder))
 
 
-_cleaned_folders: dict[tuple[str, str], str] = {}
-_lock = threading.Lock()
-
-
-def _application(spark: SparkSession) -> str:
-    """The Spark application id, or the session's identity where it is not exposed."""
-    try:
-        return spark.sparkContext.applicationId
-    except Exception:  # Spark Connect sessions have no SparkContext
-        return f"session-{id(spark)}"
-
-
-def remember_cleaned_folder(spark: SparkSession, folder: str, out: str) -> None:
-    """Record ``out`` as this application's cleaning output for ``folder``."""
-    key = (_application(spark), table_path(folder, "incident_reports"))
-    with _lock:
-        _cleaned_folders[key] = out
-
-
 def cleaned_csv_folder(spark: SparkSession, folder: str) -> str:
-    """Folder of the cleaning job's CSV output for ``folder``'s incidents.
-
-    The cleaning job runs once per Spark application and input; later reports
-    of the same application read its output, as the analysis jobs read the
-    cleaning job's published folder.
-    """
-    key = (_application(spark), table_path(folder, "incident_reports"))
-    with _lock:
-        out = _cleaned_folders.get(key)
-        if out is None:
-            out = fresh_dir(spark, "cleaned_incidents")
-            run_cleaning_job(spark, key[1], out)
-            _cleaned_folders[key] = out
+    """Run the cleaning job over ``folder``'s incidents; the new folder of its CSV output."""
+    out = fresh_dir(spark, "cleaned_incidents")
+    run_cleaning_job(spark, table_path(folder, "incident_reports"), out)
     return out

@@ -13,6 +13,8 @@ the mode aggregate in cleaning), writes it once, and returns the written rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,10 +71,15 @@ def hotspot_order() -> list:
     ]
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Raw incidents from Parquet (stored names) or the CSV export (headers)."""
-    if path.rstrip("/").lower().endswith(".csv"):
-        return read_incident_csv(spark, path)
+def read_raw(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Raw incidents from Parquet (stored names) or the CSV export (headers).
+
+    ``path`` is a file or a folder of part files; CSV files may be compressed.
+    Set ``multi_line`` for an export whose values hold line breaks.
+    """
+    files = spark.read.text(path).inputFiles()
+    if any(re.search(r"\.csv(\.\w+)?$", f.lower()) for f in files):
+        return read_incident_csv(spark, path, multi_line)
     return read_incidents(spark, path)
 
 
@@ -86,9 +93,9 @@ def read_cleaned_typed(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, folder, schema=CLEANED_SCHEMA, exact=True)
 
 
-def run_cleaning_job(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
+def run_cleaning_job(spark: SparkSession, raw_path: str, out_dir: str, multi_line: bool = False) -> DataFrame:
     """Clean the raw export and publish it as a lossless CSV folder."""
-    write_csv(clean_incidents(read_raw(spark, raw_path)), out_dir, exact=True)
+    write_csv(clean_incidents(read_raw(spark, raw_path, multi_line)), out_dir, exact=True)
     return read_cleaned_typed(spark, out_dir)
 
 
@@ -136,9 +143,9 @@ def type_counts_by_district(raw_underscored: DataFrame) -> DataFrame:
     return count_by(raw_underscored, ["District", "Primary_Type"], "crime_count")
 
 
-def run_district_job(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
+def run_district_job(spark: SparkSession, raw_path: str, out_dir: str, multi_line: bool = False) -> DataFrame:
     """District job: every raw incident counted per district and offence category."""
-    counts = type_counts_by_district(rename_spaces(read_raw(spark, raw_path)))
+    counts = type_counts_by_district(rename_spaces(read_raw(spark, raw_path, multi_line)))
     write_csv(counts.orderBy(*type_by_district_order()), out_dir, exact=True)
     return read_csv(spark, out_dir, schema=TYPE_BY_DISTRICT_SCHEMA, exact=True).orderBy(
         *type_by_district_order()

@@ -11,6 +11,7 @@ from blotter.operators.places import grid_counts, has_coordinates
 from blotter.operators.proximity import near_counts
 from blotter.operators.spatial import connected_regions
 from blotter.plans import inputs
+from blotter.plans.quality import DEDUPE_INCIDENTS_SQL
 from blotter.workspace import ensure_checkpoint_dir
 
 # DuckDB: seconds of a well-formed 'MM/dd/yyyy hh:mm:ss AM' text on the wall clock.
@@ -65,16 +66,12 @@ def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 NEAR_REPEAT_BURGLARIES_SQL = f"""
 WITH versions AS (
-    SELECT id, occurred_on, primary_type, latitude, longitude,
-           row_number() OVER (PARTITION BY id ORDER BY {STAMP_SECONDS_SQL.format("updated_on")} DESC NULLS LAST,
-                 occurred_on DESC NULLS LAST, primary_type DESC NULLS LAST, latitude DESC NULLS LAST,
-                 longitude DESC NULLS LAST, updated_on DESC NULLS LAST) AS version_rank
-    FROM incident_reports
+    {DEDUPE_INCIDENTS_SQL}
 ), burglaries AS (
-    SELECT id, latitude AS lat, longitude AS lon, {STAMP_SECONDS_SQL.format("occurred_on")} AS t
+    SELECT "ID" AS id, "Latitude" AS lat, "Longitude" AS lon, {STAMP_SECONDS_SQL.format('"Date"')} AS t
     FROM versions
-    WHERE version_rank = 1 AND primary_type = 'BURGLARY'
-      AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+    WHERE "Primary Type" = 'BURGLARY' AND "Latitude" IS NOT NULL AND "Longitude" IS NOT NULL
+      AND NOT isnan("Latitude") AND NOT isnan("Longitude")
 )
 SELECT a.id AS "ID", count(b.id) AS near_count
 FROM burglaries a LEFT JOIN burglaries b
@@ -89,10 +86,11 @@ GROUP BY a.id
 def burglary_events(raw: DataFrame) -> DataFrame:
     """Burglaries of the latest version of every incident: ``ID``, ``lat``, ``lon``, ``t``.
 
-    Only the columns the count needs go through the de-duplication shuffle;
+    Only incidents of which some version is a burglary are de-duplicated;
     ``t`` is the well-formed event stamp in seconds on the wall clock.
     """
-    latest = latest_versions(raw.select("ID", "Date", "Primary Type", "Latitude", "Longitude", "Updated On"))
+    ever = raw.where(F.col("Primary Type") == "BURGLARY").select("ID").distinct()
+    latest = latest_versions(raw.join(ever, "ID", "left_semi").select(*raw.columns))
     burglaries = latest.where(
         (F.col("Primary Type") == "BURGLARY") & has_coordinates(F.col("Latitude"), F.col("Longitude"))
     ).select(

@@ -20,6 +20,7 @@ from string import Template
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.aggregates import column_modes
 from blotter.plans import inputs
 from blotter.sources.tables import quote_name
 from blotter.workspace import fresh_dir
@@ -50,25 +51,36 @@ def script_statements(root: str) -> list[tuple[str, str]]:
     return pairs
 
 
-def run_sql_script(spark: SparkSession, raw: DataFrame, root: str, until: str | None = None) -> list[str]:
+def needed_for(table: str, statements: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The statements that ``table`` depends on, itself last."""
+    needed, names = [], {table}
+    for name, stmt in reversed(statements):
+        if name in names:
+            needed.append((name, stmt))
+            names.update(re.findall(r"FROM (\w+)", stmt))
+    return needed[::-1]
+
+
+def run_sql_script(spark: SparkSession, raw: DataFrame, root: str, only: str | None = None) -> list[str]:
     """Run the script over ``raw`` (registered as ``raw_data``), storing tables under ``root``.
 
-    Stops after the statement that creates ``until`` when given.  Returns the
-    names of the tables created, in order.
+    With ``only``, just that table and those it depends on are created.
+    Returns the names of the tables created, in order.
     """
     raw.createOrReplaceTempView("raw_data")
+    places = raw.where(F.col("Updated On").isNotNull())
+    column_modes(places, ["Location Description"]).createOrReplaceTempView("most_frequent")
     created = []
-    for name, stmt in script_statements(root):
+    statements = script_statements(root)
+    for name, stmt in needed_for(only, statements) if only else statements:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
         spark.sql(stmt)
         created.append(name)
-        if name == until:
-            break
     return created
 
 
 def _stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    run_sql_script(spark, inputs.raw(spark, folder), fresh_dir(spark, "sql_script"), until=table)
+    run_sql_script(spark, inputs.raw(spark, folder), fresh_dir(spark, "sql_script"), only=table)
     return spark.table(table)
 
 

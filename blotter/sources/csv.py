@@ -57,14 +57,13 @@ def read_csv(
     Without ``schema`` and ``infer`` every column is a string.  A missing path
     raises ``AnalysisException`` (``PATH_NOT_FOUND``) when the read is planned.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("multiLine", True)
     if exact:
         reader = (
             reader.option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", _NEVER_A_VALUE)
             .option("emptyValue", "")
-            .option("multiLine", True)
         )
     if schema is not None:
         reader = reader.schema(schema)

@@ -1,45 +1,31 @@
 """Raise an alert when one exact location sees three or more robberies on one day.
 
-Robbery rows are keyed by (Location, day).  A stateful operator
-(``applyInPandasWithState``) keeps, per key, the number of robberies seen and
-whether the alert was raised.  It emits an ``alert`` row the first time the
-count reaches the threshold and a ``count`` row whenever an alerted key gets
-more robberies.  State and the list of files read live in the checkpoint, so
-a restart resumes where the last committed batch ended and never raises an
-alert twice.
-
-Each micro-batch's output is written to ``<events>/batch=<id>``; replaying a
-batch after a failure rewrites the same folder, so the sink is idempotent.
-The current alert table is the largest count per key over all batches.
-
-By default late rows of any age are counted (no watermark), so the state
-holds one small entry per (location, day) that has seen a robbery; on a large
-feed use a state store backed by RocksDB
-(``spark.sql.streaming.stateStore.providerClass``).  With ``max_lateness_days``
-the stream instead keeps a watermark that far behind the latest day seen:
-rows older than it are dropped and each day's state is removed once the
-watermark passes it, which bounds the state to the last few days.
+A streaming aggregation counts robbery rows per (Location, day).  After every
+micro-batch the pairs whose count changed and reached the threshold are
+written to ``<events>/batch=<id>``: as an ``alert`` the first time, as a
+``count`` from then on.  Counts and the list of files read live in the
+checkpoint, so a restart resumes where the last committed batch ended.
+Replaying a batch rewrites the same folder and looks only at the batches
+before it, so no alert is raised twice.
+
+Late rows of any age count, so the state holds one counter for every
+(location, day) that has seen a robbery; on a large feed use a state store
+backed by RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.functions.clock import date_part, strict_date
+from blotter.operators.aggregates import count_by
 from blotter.streaming.source import incident_stream
 from blotter.workspace import fresh_dir
 
 ALERT_THRESHOLD = 3
 
-EVENT_SCHEMA = "Location string, day date, robbery_count long, kind string"
-STATE_SCHEMA = "seen long, alerted boolean"
-
 
 def robbery_rows(rows: DataFrame) -> DataFrame:
     """Robberies with an exact location (not 'NaN') and a well-formed MM/dd/yyyy day."""
@@ -48,31 +34,6 @@ def robbery_rows(rows: DataFrame) -> DataFrame:
     return rows.where(located).select("Location", day.alias("day")).where(F.col("day").isNotNull())
 
 
-def _track(threshold: int, max_lateness_days: int | None):
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        added = sum(len(b) for b in batches)
-        seen, alerted = state.get if state.exists else (0, False)
-        seen += added
-        kind = None
-        if not alerted and seen >= threshold:
-            kind, alerted = "alert", True
-        elif alerted and added:
-            kind = "count"
-        state.update((seen, alerted))
-        if max_lateness_days is not None:
-            day_start = pd.Timestamp(key[1]).tz_localize("UTC")
-            state.setTimeoutTimestamp(int((day_start + pd.Timedelta(days=1)).timestamp() * 1000))
-        if kind is not None:
-            yield pd.DataFrame(
-                {"Location": [key[0]], "day": [key[1]], "robbery_count": [seen], "kind": [kind]}
-            )
-
-    return track
-
-
 def start_robbery_alerts(
     spark: SparkSession,
     source: str,
@@ -82,29 +43,23 @@ def start_robbery_alerts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     pattern: str = "incident_reports*.parquet",
-    max_lateness_days: int | None = None,
 ) -> StreamingQuery:
-    """Start the alert stream over the incident files arriving in ``source``.
-
-    ``max_lateness_days`` (default: none) bounds the state as described above.
-    """
+    """Start the alert stream over the incident files arriving in ``source``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{events}/batch={batch_id}")
+        reached = batch.where(F.col("robbery_count") >= threshold)
+        known = F.lit(False)
+        if batch_id > 0:
+            earlier = batch.sparkSession.read.parquet(events).where(F.col("batch") < batch_id)
+            raised = earlier.select("Location", "day", F.lit(True).alias("known")).distinct()
+            reached, known = reached.join(raised, ["Location", "day"], "left"), F.col("known").isNotNull()
+        kind = F.when(known, "count").otherwise("alert")
+        rows = reached.select("Location", "day", "robbery_count", kind.alias("kind"))
+        rows.write.mode("overwrite").parquet(f"{events}/batch={batch_id}")
 
     robberies = robbery_rows(incident_stream(spark, source, pattern, max_files_per_trigger))
-    timeout = GroupStateTimeout.NoTimeout
-    if max_lateness_days is not None:
-        robberies = robberies.withColumn("__event", F.to_timestamp(F.col("day"))).withWatermark(
-            "__event", f"{max_lateness_days} days"
-        )
-        timeout = GroupStateTimeout.EventTimeTimeout
-    tracked = robberies.groupBy("Location", "day").applyInPandasWithState(
-        _track(threshold, max_lateness_days), EVENT_SCHEMA, STATE_SCHEMA, "update", timeout
-    )
-    writer = (
-        tracked.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    )
+    counts = count_by(robberies, ["Location", "day"], "robbery_count")
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

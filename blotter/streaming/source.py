@@ -20,12 +20,12 @@ def incident_stream(
     pattern: str = "incident_reports*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming rows of the Parquet files in ``folder`` whose names match ``pattern``.
+    """Streaming rows of the Parquet files, or folders of them, in ``folder`` whose names match ``pattern``.
 
     Files are picked up as they appear; each file is read exactly once per
     checkpoint.  Rows come under their export headers.
     """
-    reader = spark.readStream.schema(STORED_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(STORED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return with_export_headers(reader.parquet(folder))
+    return with_export_headers(reader.parquet(f"{folder.rstrip('/')}/{pattern}"))

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from conftest import table_folder
 
-from blotter.streaming.alerts import alert_log, current_alerts, start_robbery_alerts
-from blotter.streaming.hourly import latest_hour_counts, start_hour_counts
+from blotter.streaming.alerts import alert_log, current_alerts, start_robbery_alerts, stream_robbery_alerts
+from blotter.streaming.hourly import latest_hour_counts, start_hour_counts, stream_incidents_by_hour
 from blotter.streaming.source import STORED_SCHEMA
 
 
@@ -86,17 +86,22 @@ def test_alerts_raised_once_across_restart(spark):
     assert current == [("(1, 1)", "2024-03-04", 4)]
 
 
-def test_alerts_with_lateness_bound_drop_old_rows(spark):
+def test_alerts_count_late_rows_of_any_age(spark):
     source = tempfile.mkdtemp(prefix="alerts-late-in-")
     work = tempfile.mkdtemp(prefix="alerts-late-work-")
-    old_day, new_day = "03/04/2024 10:00:00 PM", "03/20/2024 10:00:00 PM"
+    old_day, new_day = "03/04/2018 10:00:00 PM", "03/20/2024 10:00:00 PM"
     _robbery_file(f"{source}/incident_reports-1.parquet", [
-        (1, old_day, "ROBBERY", "(1, 1)"), (2, old_day, "ROBBERY", "(1, 1)"),
-        (3, new_day, "ROBBERY", "(2, 2)"), (4, new_day, "ROBBERY", "(2, 2)"), (5, new_day, "ROBBERY", "(2, 2)"),
+        (1, old_day, "ROBBERY", "(1, 1)"), (2, old_day, "ROBBERY", "(1, 1)"), (3, new_day, "ROBBERY", "(2, 2)"),
     ])
-    start_robbery_alerts(spark, source, f"{work}/ckpt", f"{work}/events", max_lateness_days=2).awaitTermination()
-    # a third robbery for the old day arrives far behind the watermark: it is dropped
+    start_robbery_alerts(spark, source, f"{work}/ckpt", f"{work}/events").awaitTermination()
     _robbery_file(f"{source}/incident_reports-2.parquet", [(6, old_day, "ROBBERY", "(1, 1)")])
-    start_robbery_alerts(spark, source, f"{work}/ckpt", f"{work}/events", max_lateness_days=2).awaitTermination()
-    got = sorted((r["Location"], str(r["day"]), r["robbery_count"]) for r in current_alerts(spark, f"{work}/events").collect())
-    assert got == [("(2, 2)", "2024-03-20", 3)]
+    start_robbery_alerts(spark, source, f"{work}/ckpt", f"{work}/events").awaitTermination()
+    got = [(r["Location"], str(r["day"]), r["robbery_count"]) for r in alert_log(spark, f"{work}/events").collect()]
+    assert got == [("(1, 1)", "2018-03-04", 3)]
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small):
+    source = tempfile.mkdtemp(prefix="folder-table-")
+    spark.read.parquet(f"{small}/incident_reports.parquet").repartition(3).write.parquet(f"{source}/incident_reports.parquet")
+    for report in (stream_incidents_by_hour, stream_robbery_alerts):
+        assert sorted(report(spark, source).collect(), key=str) == sorted(report(spark, small).collect(), key=str)
