@@ -31,10 +31,10 @@ _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
 class _Hashes(dict):
-    """Hash of each token seen, emptied when it grows beyond a million tokens."""
+    """Hash of each token seen, emptied when it grows beyond 300,000 tokens."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         value = self[token] = crc32(token.encode("utf-8", "surrogatepass"))
         return value

@@ -24,10 +24,10 @@ _HALF = np.uint64(32)
 
 
 class _Hashes(dict):
-    """Hash of each word seen, emptied when it grows beyond a million words."""
+    """Hash of each word seen, emptied when it grows beyond 300,000 words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

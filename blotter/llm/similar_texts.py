@@ -24,6 +24,8 @@ from blotter.llm.shingles import beyond, linked, set_key, shingle_set, signature
 from blotter.llm.text import read_table, text_or_empty
 from blotter.workspace import ensure_checkpoint_dir, fresh_dir
 
+#: Pairs of 64-bit keys that are few enough to copy their nodes to every task.
+FEW_PAIRS = 2_000_000
 _SIGNED = "number long, n_shingles long, node long, signatures array<long>"
 _COMPARED = "node long, hub long, linked boolean, signatures array<long>"
 
@@ -123,6 +125,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     while True:
         pairs = pairs.checkpoint()
         wanted = pairs.select("node").union(pairs.select("hub")).distinct()
+        if pairs.count() <= FEW_PAIRS:  # then only the texts to compare are moved
+            wanted = F.broadcast(wanted)
         needed = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
         both = pairs.join(needed, "node").join(needed.toDF("hub", "hub_text"), "hub").select("node", "hub", "text", "hub_text")
         both.mapInArrow(_compare, _COMPARED).write.parquet(f"{folder}/compared/level={level}")
