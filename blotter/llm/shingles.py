@@ -58,6 +58,11 @@ def linked(shared: int, size: int, other: int) -> bool:
     return 100 * shared >= PERCENT * (size + other - shared)
 
 
+def most_apart(size: int) -> int:
+    """Most shingles that lie in only one of two linked sets, one of which has ``size``."""
+    return (size + size * 100 // PERCENT) * (100 - PERCENT) // (100 + PERCENT)
+
+
 def set_key(shingles: np.ndarray) -> int:
     """A signed 64-bit key of the whole set."""
     sized = np.append(mix(shingles + _MIX), np.uint64(len(shingles)))
@@ -74,7 +79,6 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     if not size:
         return np.empty(0, dtype=np.int64)
     largest = size * 100 // PERCENT
-    most_apart = (size + largest) * (100 - PERCENT) // (100 + PERCENT)
     found = []
     for band in range(size.bit_length(), largest.bit_length() + 1):
         partitions = 3 * 2**band // 8 + 2
@@ -85,7 +89,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         counts = np.diff(np.append(starts, size)).astype(np.uint64)
         content = mix(sums + mix(place[starts] + np.uint64(band << 32)))
         rank = (np.minimum(counts, np.uint64(255)) << np.uint64(56)) | (content >> np.uint64(8))
-        wanted = most_apart + 1
+        wanted = most_apart(size) + 1
         if wanted < len(content):
             content = content[np.argpartition(rank, len(rank) - wanted)[-wanted:]]
         elif wanted > len(content):
@@ -96,12 +100,18 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 def beyond(shingles: np.ndarray, hub: np.ndarray, shared: int, hub_key: int) -> np.ndarray:
-    """Signatures under which a set meets those that it is linked with through shingles outside ``hub``.
+    """Signatures under which two linked sets meet again that are not both linked with ``hub``.
 
-    Any such set shares 80 % of the size of this one, so all but ``shared`` of
-    that lies outside ``hub``, and the first shingles there suffice.
+    Such sets differ from ``hub`` in some shingle that both have besides it or
+    that both lack.  A linked set shares 80 % of the size of this one, so all
+    but ``shared`` of that lies outside ``hub``, and the first shingles there
+    suffice.  Where nothing need lie outside, the first ones that this set
+    lacks are signed as well: as many as two linked sets can still differ in.
     """
     outside = np.setdiff1d(shingles, hub, assume_unique=True)
-    least = max(1, ceil(PERCENT * len(shingles) / 100) - shared)
-    first = outside[: max(0, len(outside) - least + 1)]
-    return mix(first + np.array([hub_key]).view(np.uint64)).view(np.int64)
+    least = ceil(PERCENT * len(shingles) / 100) - shared
+    signed = outside[: max(0, len(outside) - max(1, least) + 1)]
+    if least < 1:
+        lacking = np.setdiff1d(hub, shingles, assume_unique=True)
+        signed = np.append(signed, lacking[: max(0, most_apart(len(shingles)) - len(outside) + 1)])
+    return mix(signed + np.array([hub_key]).view(np.uint64)).view(np.int64)

@@ -3,9 +3,9 @@
 Sets of shingles meet under PartEnum signatures.  Each signature's sets are
 compared with one of them, the hub: the set that meets most others, usually
 the text that the others were edited from.  So the work grows with the number
-of sets, not of pairs.  Two similar sets that the hub leaves apart share
-shingles outside it; they meet again under these, with another hub, until a
-turn connects nothing new.  Every comparison is exact and uses the whole texts.
+of sets, not of pairs.  Two similar sets that the hub leaves apart both have
+some shingle besides it or both lack one of its own; they meet again under
+these, with another hub, until a turn connects nothing new.  Every comparison is exact and uses the whole texts.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def _sign(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Re
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sets with their hubs, and sign what they have besides the hub."""
+    """Compare sets with their hubs, and sign how they differ from them."""
     known = lru_cache(maxsize=64)(shingle_set)
     for batch in batches:
         same, besides = [], []

@@ -18,6 +18,7 @@ from blotter.llm import (
     packing,
     quality_model,
     quality_rules,
+    shingles,
     similar_texts,
     token_counts,
     url_rules,
@@ -83,6 +84,26 @@ def test_similar_texts(docs, rows):
     assert got.where("kept").count() == len(set(group))
 
 
+def test_linked_sets_meet_again_unless_the_hub_connects_them():
+    rng, met = np.random.default_rng(7), 0
+
+    def edited(base, cut, new):
+        return np.unique(np.append(rng.permutation(base)[cut:], rng.integers(0, 2**64, new, dtype=np.uint64)))
+
+    def link(a, b):
+        return shingles.linked(len(np.intersect1d(a, b)), len(a), len(b))
+
+    for _ in range(3000):
+        hub = np.unique(rng.integers(0, 2**64, rng.integers(1, 80), dtype=np.uint64))
+        one = edited(hub, rng.integers(0, len(hub)), rng.integers(1, 12) if rng.random() < 0.5 else 0)
+        other = edited(one, rng.integers(0, len(one) // 6 + 1), rng.integers(0, 4))
+        if link(one, other) and not (link(one, hub) and link(other, hub)):
+            again = [shingles.beyond(s, hub, len(np.intersect1d(s, hub)), -5) for s in (one, other)]
+            assert len(np.intersect1d(*again))
+            met += 1
+    assert met > 1000
+
+
 def test_quality_measures(docs, rows):
     def measures(text):
         words, places = WORD.findall(text or ""), defaultdict(list)
