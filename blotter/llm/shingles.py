@@ -19,6 +19,8 @@ from blotter.llm.text import word_list
 
 #: Words of a shingle, and least similarity of linked sets in percent.
 SHINGLE, PERCENT = 5, 80
+#: Bits of a sketch.
+SKETCH = 512
 _MUL, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
 
@@ -69,6 +71,15 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(sized, keepdims=True)).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH`` places, whether an odd number of shingles falls there.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signatures(shingles: np.ndarray) -> np.ndarray:
     """Signed 64-bit signatures of a set.
 

@@ -2,10 +2,12 @@
 
 Sets of shingles meet under PartEnum signatures.  Each signature's sets are
 compared with one of them, the hub: the set that meets most others, usually
-the text that the others were edited from.  So the work grows with the number
-of sets, not of pairs.  Two similar sets that the hub leaves apart both have
-some shingle besides it or both lack one of its own; they meet again under
-these, with another hub, until a turn connects nothing new.  Every comparison is exact and uses the whole texts.
+the text that the others were edited from.  Two similar sets that the hub
+leaves apart both have some shingle besides it or both lack one of its own.
+They meet again under these, and there every set is held against every other
+that is not connected with it yet: first by short sketches, which rule out
+nearly all pairs that are not similar and none that are, then by whole texts.
+So every pair of similar texts ends in one group.
 """
 
 from __future__ import annotations
@@ -20,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.llm.shingles import beyond, linked, set_key, shingle_set, signatures
+from blotter.llm.shingles import PERCENT, SKETCH, beyond, linked, set_key, shingle_set, signatures, sketch
 from blotter.llm.text import read_table, text_or_empty
 from blotter.workspace import ensure_checkpoint_dir, fresh_dir
 
 #: Pairs of 64-bit keys that are few enough to copy their nodes to every task.
 FEW_PAIRS = 2_000_000
 _SIGNED = "number long, n_shingles long, node long, signatures array<long>"
-_COMPARED = "node long, hub long, linked boolean, signatures array<long>"
+_COMPARED = "node long, hub long, linked boolean, size long, sketch array<long>, signatures array<long>"
 
 
 def _sign(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -50,37 +52,57 @@ def _sign(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Re
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sets with their hubs, and sign how they differ from them."""
+    """Compare sets with their hubs; sketch them, and sign how they differ from their hubs."""
     known = lru_cache(maxsize=64)(shingle_set)
     for batch in batches:
-        same, besides = [], []
+        same, sizes, sketches, besides = [], [], [], []
         for hub, text, hub_text in zip(batch["hub"].to_pylist(), batch["text"], batch["hub_text"]):
             shingles, others = shingle_set(text.as_py()), known(hub_text.as_py())
             shared = len(np.intersect1d(shingles, others, assume_unique=True))
             same.append(linked(shared, len(shingles), len(others)))
+            sizes.append(len(shingles))
+            sketches.append(sketch(shingles))
             besides.append(beyond(shingles, others, shared, hub))
-        columns = [batch["node"], batch["hub"], pa.array(same), pa.array(besides, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, names=["node", "hub", "linked", "signatures"])
-
+        longs = pa.list_(pa.int64())
+        columns = [batch["node"], batch["hub"], pa.array(same), pa.array(sizes, pa.int64()), pa.array(sketches, longs), pa.array(besides, longs)]
+        yield pa.RecordBatch.from_arrays(columns, names=["node", "hub", "linked", "size", "sketch", "signatures"])
 
-def _with_hubs(signed: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-    """Distinct pairs of ``node`` and ``hub`` of the signatures that several nodes have.
 
-    With ``roots``, only pairs of nodes that are not connected yet.
-    """
+def _with_hubs(signed: DataFrame) -> DataFrame:
+    """Distinct pairs of ``node`` and ``hub`` of the signatures that several nodes have."""
     members = Window.partitionBy("signature")
     met = signed.select("node", F.explode("signatures").alias("signature"))
-    apart = F.count(F.lit(1)).over(members) > 1
-    if roots is None:
-        met = met.withColumn("root", F.col("node"))
-    else:
-        met = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = F.min("root").over(members) < F.max("root").over(members)
-    met = met.withColumns({"members": F.count(F.lit(1)).over(members), "apart": apart}).where("apart")
+    met = met.withColumn("members", F.count(F.lit(1)).over(members)).where("members > 1")
     met = met.withColumn("meets", F.sum("members").over(Window.partitionBy("node")))
-    hub = F.max(F.struct("meets", "node", "root")).over(members)
-    pairs = met.withColumn("hub", hub).where("node <> hub.node" if roots is None else "root <> hub.root")
-    return pairs.select("node", F.col("hub.node").alias("hub")).distinct()
+    pairs = met.withColumn("hub", F.max(F.struct("meets", "node")).over(members)["node"])
+    return pairs.where("node <> hub").select("node", "hub").distinct()
+
+
+def _left_apart(compared: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """Distinct pairs (``node`` and ``hub``) that may be similar, of all nodes that meet besides their hubs and are not connected yet."""
+    rooted = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    met = rooted.select("node", "root", F.explode("signatures").alias("signature"))
+    several = met.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    sketches = compared.groupBy("node").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    # Stored, so that Spark can split the join of a signature with many members.
+    met.join(several, "signature", "left_semi").join(sketches, "node").write.parquet(folder)
+    one = compared.sparkSession.read.schema("node long, root long, signature long, size long, sketch array<long>").parquet(folder)
+    other = one.toDF("hub", "hub_root", "signature", "hub_size", "hub_sketch")
+    apart = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("hub_sketch")[i])) for i in range(SKETCH // 64))
+    similar = (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("size") + F.col("hub_size"))
+    return one.join(other, "signature").where("node < hub and root <> hub_root").where(similar).select("node", "hub").distinct()
+
+
+def _compare_texts(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """Compare the texts of all pairs of ``node`` and ``hub``; the results are stored in ``folder``."""
+    pairs = pairs.checkpoint()
+    wanted = pairs.select("node").union(pairs.select("hub")).distinct()
+    if pairs.count() <= FEW_PAIRS:  # then only the texts to compare are moved
+        wanted = F.broadcast(wanted)
+    needed = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    both = pairs.join(needed, "node").join(needed.toDF("hub", "hub_text"), "hub").select("node", "hub", "text", "hub_text")
+    both.mapInArrow(_compare, _COMPARED).write.parquet(folder)
+    return pairs.sparkSession.read.schema(_COMPARED).parquet(folder)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -121,23 +143,10 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     # Equal sets of different batches are one node; any of their texts will do.
     texts = stored.where("signatures is not null").select("node", text_or_empty(F.col("row")[text]).cast("binary").alias("text"))
 
-    pairs, level, roots = _with_hubs(stored.where("signatures is not null")), 0, None
-    while True:
-        pairs = pairs.checkpoint()
-        wanted = pairs.select("node").union(pairs.select("hub")).distinct()
-        if pairs.count() <= FEW_PAIRS:  # then only the texts to compare are moved
-            wanted = F.broadcast(wanted)
-        needed = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-        both = pairs.join(needed, "node").join(needed.toDF("hub", "hub_text"), "hub").select("node", "hub", "text", "hub_text")
-        both.mapInArrow(_compare, _COMPARED).write.parquet(f"{folder}/compared/level={level}")
-        compared = spark.read.schema(f"{_COMPARED}, level int").parquet(f"{folder}/compared")
-        latest = compared.where(F.col("level") == level)
-        links = latest.where("linked").select("node", "hub")
-        if level and links.isEmpty():
-            break
-        roots = connected(links if roots is None else links.union(roots))
-        pairs = _with_hubs(latest, roots).join(compared.select("node", "hub"), ["node", "hub"], "left_anti")
-        level += 1
+    compared = _compare_texts(_with_hubs(stored.where("signatures is not null")), texts, f"{folder}/with_hubs")
+    roots = connected(compared.where("linked").select("node", "hub"))
+    rest = _compare_texts(_left_apart(compared, roots, f"{folder}/met_again"), texts, f"{folder}/left_apart")
+    roots = connected(rest.where("linked").select("node", "hub").union(roots))
 
     placed = stored.select("number", F.col("row")[key].alias("key"), "node").join(roots, "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))

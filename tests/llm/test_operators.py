@@ -84,6 +84,39 @@ def test_similar_texts(docs, rows):
     assert got.where("kept").count() == len(set(group))
 
 
+def edited_copies(seed):
+    """200 made-up texts, each edited from an earlier one."""
+    rng, texts = np.random.default_rng(seed), [[f"w{i}" for i in range(60)]]
+    while len(texts) < 200:
+        words = list(texts[rng.integers(len(texts))])
+        at = rng.integers(len(words))
+        words[at : at + rng.integers(4)] = [f"e{len(texts)}x{k}" for k in range(rng.integers(4))]
+        texts.append(words)
+    return [" ".join(words) for words in texts]
+
+
+@pytest.mark.parametrize("seed", [5])
+def test_families_of_edited_copies_are_whole(spark, seed):
+    texts = edited_copies(seed)
+    sets, group = [set(shingles.shingle_set(t.encode()).tolist()) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = similar_texts.group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert dict(got.select("row.doc_id", "component").collect()) == dict(enumerate(group))
+
+
+def test_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 50, 700, 5000):
+        one = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        other = np.unique(np.append(one[size // 9 :], rng.integers(0, 2**64, size // 9, dtype=np.uint64)))
+        bits = int(np.bitwise_count(shingles.sketch(one) ^ shingles.sketch(other)).sum())
+        assert bits <= len(np.setxor1d(one, other))
+
+
 def test_linked_sets_meet_again_unless_the_hub_connects_them():
     rng, met = np.random.default_rng(7), 0
 
