@@ -95,7 +95,7 @@ def edited_copies(seed):
     return [" ".join(words) for words in texts]
 
 
-@pytest.mark.parametrize("seed", [5])
+@pytest.mark.parametrize("seed", [5, 9])
 def test_families_of_edited_copies_are_whole(spark, seed):
     texts = edited_copies(seed)
     sets, group = [set(shingles.shingle_set(t.encode()).tolist()) for t in texts], list(range(len(texts)))
