@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -66,38 +67,63 @@ def align(template: list[str], words: list[str]) -> list[tuple[int, int]]:
     return sorted(aligned)
 
 
+def _apart(finds: list[tuple], rank: Callable[[tuple], tuple]) -> list[tuple]:
+    """The finds (name, start, end, words in place) that overlap none of a better rank, by place."""
+    chosen: list[tuple] = []
+    for find in sorted(finds, key=rank):
+        i = bisect_left(chosen, find[1], key=lambda c: c[1])
+        if (i == 0 or chosen[i - 1][2] <= find[1]) and (i == len(chosen) or find[2] <= chosen[i][1]):
+            chosen.insert(i, find)
+    return chosen
+
+
+def _copies(name: str, template: list[str], words: list[str], places: dict[str, list[int]], coverage: float) -> list[tuple]:
+    """Copies of one template: name, start, end and number of words in place."""
+    size, slack = len(template), len(template) // 4 + 2
+    least = max(1, ceil(coverage * size - 1e-9))
+    # A copy lacks at most size - least words, so it holds one of any size - least + 1.
+    rarest = sorted(range(size), key=lambda q: len(places.get(template[q], ())))[: size - least + 1]
+    wanted, finds = Counter(template), set()
+    for start in sorted({p - q for q in rarest for p in places.get(template[q], ())}):
+        around = Counter(words[max(0, start - size - slack) : start + 2 * size + slack])
+        if sum(min(n, around[w]) for w, n in wanted.items()) < least:
+            continue
+        # As it stands, with small edits, and with up to a template's length of other words after or before.
+        close, wide = [(0, 0), (slack, slack)], [(slack, size + slack), (size + slack, slack)]
+        for stretches in (close, wide):
+            before = len(finds)
+            for ahead, behind in stretches:
+                first = max(0, start - ahead)
+                pairs = align(template, words[first : max(0, start + size + behind)])
+                if len(pairs) >= least:
+                    finds.add((name, first + pairs[0][1], first + pairs[-1][1] + 1, len(pairs)))
+            if len(finds) > before:
+                break
+    # Other words in between count against a find, else parts of two copies could pass for one.
+    return _apart(list(finds), lambda f: (f[2] - f[1] - 2 * f[3], f[1]))
+
+
 def scan(text: str, templates: dict[str, list[str]], coverage: float = COVERAGE) -> list[tuple[str, int, int, float]]:
     """Licences in a text: name, start and end (code points) and coverage, by place.
 
-    Each stretch around the template word that is rarest in the text is
-    aligned, so repeated notices are found one by one.  Of overlapping finds
-    the one with more words in place stays.
+    Stretches are aligned around so many of a template's words, the rarest in
+    the text, that every copy holds one of them.  Of overlapping finds the one
+    with more words in place stays.
     """
     tokens = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in tokens]
-    there = Counter(words)
+    there = set(words)
     places: dict[str, list[int]] = {}
     found = []
     for name, template in templates.items():
-        present = [w for w in template if w in there]
-        if not template or len(present) < coverage * len(template):
+        if not template or sum(w in there for w in template) < coverage * len(template):
             continue
         if not places:
             for i, w in enumerate(words):
                 places.setdefault(w, []).append(i)
-        rarest = min(present, key=lambda w: there[w])
-        q, slack, after = template.index(rarest), len(template) // 4 + 2, 0
-        for p in places[rarest]:
-            first = max(after, p - q - slack)
-            pairs = align(template, words[first : p + len(template) - q + slack])
-            if p >= after and len(pairs) >= coverage * len(template):
-                start, after = first + pairs[0][1], first + pairs[-1][1] + 1
-                found.append((len(pairs), name, start, after, len(pairs) / len(template)))
-    chosen: list[tuple] = []
-    for find in sorted(found, key=lambda f: (-f[0], f[2], f[1])):
-        if all(find[3] <= c[2] or find[2] >= c[3] for c in chosen):
-            chosen.append(find)
-    return [(name, tokens[a][0], tokens[b - 1][1], share) for _, name, a, b, share in sorted(chosen, key=lambda f: f[2])]
+        found += _copies(name, template, words, places, coverage)
+    chosen = _apart(found, lambda f: (-f[3], f[1], f[0]))
+    return [(name, tokens[a][0], tokens[b - 1][1], n / len(templates[name])) for name, a, b, n in chosen]
 
 
 def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, text: str = "text", coverage: float = COVERAGE) -> DataFrame:

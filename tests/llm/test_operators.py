@@ -267,3 +267,14 @@ def test_licenses_survive_edits_and_repeats():
     assert [f[0] for f in license_scan.scan(edited, templates)] == ["MIT"]
     assert [f[:3] for f in license_scan.scan(f"{notice}\nx y\n{notice}", templates)] == [("MIT notice", 0, 30), ("MIT notice", 36, 66)]
     assert license_scan.scan("the license of the software is a word", templates) == [] == license_scan.scan("", templates)
+
+
+def test_every_license_copy_is_found():
+    templates = {n: [w.lower() for w in re.findall(r"\w+(?:[.-]\w+)*", t)] for n, t in license_scan.LICENSES.items()}
+    mit = license_scan.LICENSES["MIT"]
+    changed = mit.replace("merge", "combine")
+    assert [f[0] for f in license_scan.scan("\n".join([changed, mit, changed, changed]), templates)] == ["MIT"] * 4
+    notice = "Distributed under the MIT License."
+    assert [f[:3] for f in license_scan.scan(f"{notice} {'x ' * 40} released", templates)] == [("MIT notice", 12, 33)]
+    middle = len(mit) // 2 + mit[len(mit) // 2 :].index(" ")
+    assert [f[0] for f in license_scan.scan(mit[:middle] + " other" * 80 + mit[middle:], templates)] == ["MIT"]
