@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleaning import clean_incidents, rename_spaces
+from blotter.operators.dedupe import latest_versions
 from blotter.plans.jobs import run_cleaning_job
 from blotter.sources.incidents import incident_reports, table_path
 from blotter.workspace import fresh_dir
@@ -25,6 +26,11 @@ def raw_underscored(spark: SparkSession, folder: str) -> DataFrame:
     return rename_spaces(raw(spark, folder))
 
 
+def latest(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per incident, its latest exported version, under export headers."""
+    return latest_versions(raw(spark, folder))
+
+
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table (18 typed columns), computed lazily from the raw rows."""
     return clean_incidents(raw(spark, folder))

@@ -3,6 +3,7 @@
 from blotter.sources.csv import read_csv, write_csv
 from blotter.sources.incidents import (
     community_areas,
+    incident_entries,
     incident_reports,
     incident_updates,
     iucr_codes,
@@ -15,6 +16,7 @@ from blotter.sources.tables import create_table_as, read_partitioned, write_part
 __all__ = [
     "community_areas",
     "create_table_as",
+    "incident_entries",
     "incident_reports",
     "incident_updates",
     "iucr_codes",

@@ -68,6 +68,11 @@ def incident_updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_incidents(spark, table_path(folder, "incident_updates"))
 
 
+def incident_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """``incident_entries``, the record system's log: when a version of an incident was typed in."""
+    return spark.read.parquet(table_path(folder, "incident_entries"))
+
+
 def community_areas(spark: SparkSession, folder: str) -> DataFrame:
     return read_community_areas(spark, table_path(folder, "community_areas"))
 
