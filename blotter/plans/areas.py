@@ -9,7 +9,7 @@ from blotter.functions.metrics import per_capita, percent
 from blotter.operators.aggregates import count_by, top_k
 from blotter.plans import inputs
 from blotter.plans.cleaning import CLEANED_INCIDENTS_SQL
-from blotter.plans.jobs import area_rates, read_cleaned_text, run_area_job
+from blotter.plans.jobs import area_rates, run_area_job
 from blotter.sources.incidents import community_areas, iucr_codes
 from blotter.workspace import fresh_dir
 
@@ -29,7 +29,7 @@ def area_arrest_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _area_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return area_rates(read_cleaned_text(spark, inputs.cleaned_csv_folder(spark, folder)))
+    return area_rates(inputs.cleaned(spark, folder))
 
 
 TOP_AREAS_BY_ARREST_RATE_SQL = f"""

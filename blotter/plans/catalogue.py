@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.plans import (
     areas,
     cleaning,
+    comparison,
+    delays,
     districts,
+    history,
     hours,
+    missing_areas,
     models,
     places,
     primitives,
     quality,
+    refresh,
     regions,
+    significance,
     sql_script,
     storage,
     trends,
@@ -76,6 +82,13 @@ REPORTS: dict[str, Report] = {
     "beat_district_mismatch": quality.beat_district_mismatch,
     "dedupe_incidents": quality.dedupe_incidents,
     "current_incidents": quality.current_incidents,
+    "daily_refresh": refresh.daily_refresh,
+    "incident_history": history.incident_history,
+    "period_comparison": comparison.period_comparison,
+    "reporting_delay_by_type": delays.reporting_delay_by_type,
+    "recent_days_completeness": delays.recent_days_completeness,
+    "significant_hotspots": significance.significant_hotspots,
+    "areas_from_coordinates": missing_areas.areas_from_coordinates,
     "partitioned_incident_store": storage.partitioned_incident_store,
     "sql_filtered_data": sql_script.sql_filtered_data,
     "sql_date_time": sql_script.sql_date_time,

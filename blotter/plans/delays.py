@@ -82,7 +82,7 @@ WITH entered AS (
 )
 SELECT d.event_day, d.age, count(e.event_day) AS reported_count, s.expected_share, count(e.event_day) / nullif(s.expected_share, 0) AS estimated_count
 FROM days d JOIN shares s USING (age)
-LEFT JOIN entered e ON e.event_day = d.event_day AND e.entered < TIMESTAMP '2025-01-01' GROUP BY ALL
+LEFT JOIN entered e ON e.event_day = d.event_day AND e.entered < TIMESTAMP '2025-01-01' GROUP BY d.event_day, d.age, s.expected_share
 """
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import hour_24
-from blotter.operators.aggregates import count_by, rank_within, rate_by, true_flag
+from blotter.operators.aggregates import count_by, rank_within, rate_by, top_k, true_flag
 from blotter.plans import inputs
 from blotter.plans.cleaning import CLEANED_INCIDENTS_SQL, HOUR_EXACT_SQL
-from blotter.plans.jobs import hour_order, run_hour_job
+from blotter.plans.jobs import hour_counts, hour_order, run_hour_job
 from blotter.workspace import fresh_dir
 
 # DuckDB: cleaned rows with their hour of day.
@@ -44,7 +44,7 @@ LIMIT 10
 
 def peak_hours(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest hours, in the peak-hour job's order."""
-    return incidents_by_hour(spark, folder).orderBy(*hour_order()).limit(k)
+    return top_k(hour_counts(inputs.cleaned(spark, folder)), hour_order(), k)
 
 
 def _cleaned_with_hour(spark: SparkSession, folder: str) -> DataFrame:

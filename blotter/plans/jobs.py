@@ -13,7 +13,8 @@ the mode aggregate in cleaning), writes it once, and returns the written rows.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,6 @@ TYPE_BY_DISTRICT_SCHEMA = T.StructType(
 )
 
 
-
 def hour_order() -> list:
     """Busiest hour first, then hour ascending with NULL first."""
     return [F.col("crime_count").desc(), F.col("hour_exact").asc_nulls_first()]
@@ -71,16 +71,19 @@ def hotspot_order() -> list:
     ]
 
 
-def read_raw(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Raw incidents from Parquet (stored names) or the CSV export (headers).
+def read_raw(spark: SparkSession, path: str | Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Raw incidents from Parquet (stored names) or CSV exports (headers).
 
-    ``path`` is a file or a folder of part files; CSV files may be compressed.
-    Set ``multi_line`` for an export whose values hold line breaks.
+    ``path`` is a file, a folder of parts, or a list of either; CSV files may be
+    compressed.  Paths that end in ``.parquet`` are Parquet, all others CSV.
+    Clear ``multi_line`` for a large CSV export without line breaks in values.
     """
-    files = spark.read.text(path).inputFiles()
-    if any(re.search(r"\.csv(\.\w+)?$", f.lower()) for f in files):
-        return read_incident_csv(spark, path, multi_line)
-    return read_incidents(spark, path)
+    paths = [path] if isinstance(path, str) else list(path)
+    stored = [p for p in paths if p.rstrip("/").endswith(".parquet")]
+    exported = [p for p in paths if p not in stored]
+    parts = [read_incidents(spark, stored)] if stored else []
+    parts += [read_incident_csv(spark, exported, multi_line)] if exported else []
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_cleaned_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +96,7 @@ def read_cleaned_typed(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, folder, schema=CLEANED_SCHEMA, exact=True)
 
 
-def run_cleaning_job(spark: SparkSession, raw_path: str, out_dir: str, multi_line: bool = False) -> DataFrame:
+def run_cleaning_job(spark: SparkSession, raw_path: str | Sequence[str], out_dir: str, multi_line: bool = True) -> DataFrame:
     """Clean the raw export and publish it as a lossless CSV folder."""
     write_csv(clean_incidents(read_raw(spark, raw_path, multi_line)), out_dir, exact=True)
     return read_cleaned_typed(spark, out_dir)
@@ -143,7 +146,7 @@ def type_counts_by_district(raw_underscored: DataFrame) -> DataFrame:
     return count_by(raw_underscored, ["District", "Primary_Type"], "crime_count")
 
 
-def run_district_job(spark: SparkSession, raw_path: str, out_dir: str, multi_line: bool = False) -> DataFrame:
+def run_district_job(spark: SparkSession, raw_path: str | Sequence[str], out_dir: str, multi_line: bool = True) -> DataFrame:
     """District job: every raw incident counted per district and offence category."""
     counts = type_counts_by_district(rename_spaces(read_raw(spark, raw_path, multi_line)))
     write_csv(counts.orderBy(*type_by_district_order()), out_dir, exact=True)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import nan_text
-from blotter.operators.aggregates import count_by, rank_within
-from blotter.operators.places import grid_counts
+from blotter.operators.aggregates import count_by, rank_within, top_k
+from blotter.operators.places import grid_counts, hotspot_counts
 from blotter.operators.sketches import approx_distinct_by, heavy_hitters
 from blotter.plans import inputs
 from blotter.plans.cleaning import CLEANED_INCIDENTS_SQL, NAN_TEXT_SQL
@@ -41,7 +41,7 @@ LIMIT 30
 
 def top_hotspots(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
     """The ``k`` largest hotspots of both categories together."""
-    return hotspots(spark, folder).orderBy(*hotspot_order()).limit(k)
+    return top_k(hotspot_counts(inputs.cleaned(spark, folder)), hotspot_order(), k)
 
 
 TOP_HOTSPOTS_PER_TYPE_SQL = f"""

@@ -19,7 +19,7 @@ run that stops half way leaves no part files a rerun would keep.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 # Text that marks NULL on read in the exact layout.  The writer emits NULL as an
@@ -45,6 +45,19 @@ def write_csv(df: DataFrame, path: str, exact: bool = False) -> None:
     writer.csv(path)
 
 
+def csv_reader(spark: SparkSession, exact: bool = False) -> DataFrameReader:
+    """A reader for CSV with a header row, in either layout; values may hold line breaks."""
+    reader = spark.read.option("header", True).option("multiLine", True)
+    if exact:
+        reader = (
+            reader.option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", _NEVER_A_VALUE)
+            .option("emptyValue", "")
+        )
+    return reader
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -57,14 +70,7 @@ def read_csv(
     Without ``schema`` and ``infer`` every column is a string.  A missing path
     raises ``AnalysisException`` (``PATH_NOT_FOUND``) when the read is planned.
     """
-    reader = spark.read.option("header", True).option("multiLine", True)
-    if exact:
-        reader = (
-            reader.option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", _NEVER_A_VALUE)
-            .option("emptyValue", "")
-        )
+    reader = csv_reader(spark, exact)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

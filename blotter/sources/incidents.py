@@ -10,10 +10,13 @@ columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schema import COMMUNITY_AREAS_SCHEMA, EXPORT_HEADERS, IUCR_CODES_SCHEMA, RAW_SCHEMA
+from blotter.sources.csv import csv_reader
 
 
 def table_path(folder: str, table: str) -> str:
@@ -26,26 +29,23 @@ def with_export_headers(stored: DataFrame) -> DataFrame:
     return stored.select([F.col(name).alias(header) for name, header in EXPORT_HEADERS.items()])
 
 
-def read_incidents(spark: SparkSession, path: str) -> DataFrame:
-    """Read an incident table stored as Parquet, under its export headers."""
-    return with_export_headers(spark.read.parquet(path))
+def read_incidents(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Read incident tables stored as Parquet, under their export headers."""
+    return with_export_headers(spark.read.parquet(*([path] if isinstance(path, str) else path)))
+
 
+def read_incident_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Read CSV exports (header row) with the typed export schema.
 
-def read_incident_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read the city's CSV export (header row) with the typed export schema.
+    ``path`` is a file, a folder of parts, or a list of either; files may be
+    compressed.  Every value comes back as exported: an empty field is NULL, a
+    quoted ``""`` the empty text, and a quote within a value is doubled.  An
+    explicit schema saves the extra pass that type inference would cost.
 
-    An explicit schema replaces type inference, which would cost a full extra
-    pass over the input before any work starts.  Lines are read as records, so
-    even a single very large export file splits into many tasks; set
-    ``multi_line`` for exports whose quoted values contain line breaks (each
-    file is then read by one task).
+    Values may hold line breaks, so one task reads each file from its start.
+    Clear ``multi_line`` for an export without any, and large plain files split.
     """
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .schema(RAW_SCHEMA)
-        .csv(path)
-    )
+    return csv_reader(spark, exact=True).option("multiLine", multi_line).option("escape", '"').schema(RAW_SCHEMA).csv(path)
 
 
 def read_community_areas(spark: SparkSession, path: str) -> DataFrame:

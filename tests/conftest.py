@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["incident_reports", "incident_updates", "community_areas", "iucr_codes"]
+TABLES = ["incident_reports", "incident_updates", "incident_entries", "community_areas", "iucr_codes"]
 
 
 def data_dir() -> str:
