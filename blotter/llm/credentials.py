@@ -89,7 +89,9 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("
     part = {p: F.col("kind").isin([i for i, k in enumerate(KINDS) if k[2] == p]) for p in COMPLEMENTS}
     covered = F.max(F.when(strong, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
     beside = {f"has_{p}": F.max(part[p]).over(near) for p in part}
-    next_strong = F.min(F.when(strong, F.col("start"))).over(near)
+    # From the end of the text backwards: the first secret that starts at or after a hint.
+    onwards = Window.partitionBy("number").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    next_strong = F.min(F.when(strong, F.col("start"))).over(onwards)
     seen = placed.withColumns(beside | {"covered": covered, "next_strong": next_strong})
     linked = F.lit(False)
     for own, others in COMPLEMENTS.items():

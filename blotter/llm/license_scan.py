@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.license_texts import LICENSES
+from blotter.llm.license_texts import LICENSES, NAMES
 from blotter.llm.text import read_table, text_or_empty
 
 #: Least share of a template's words that must be found.
@@ -77,8 +77,15 @@ def _apart(finds: list[tuple], rank: Callable[[tuple], tuple]) -> list[tuple]:
     return chosen
 
 
-def _copies(name: str, template: list[str], words: list[str], places: dict[str, list[int]], coverage: float) -> list[tuple]:
-    """Copies of one template: name, start, end and number of words in place."""
+def _holds(words: list[str], phrases: list[list[str]]) -> bool:
+    """Every phrase stands in ``words`` without others in between."""
+    return all(any(words[i : i + len(p)] == p for i in range(len(words) - len(p) + 1)) for p in phrases)
+
+
+def _copies(
+    name: str, template: list[str], words: list[str], places: dict[str, list[int]], coverage: float, phrases: list[list[str]]
+) -> list[tuple]:
+    """Copies of one template that hold its ``phrases``: name, start, end and number of words in place."""
     size, slack = len(template), len(template) // 4 + 2
     least = max(1, ceil(coverage * size - 1e-9))
     # A copy lacks at most size - least words, so it holds one of any size - least + 1.
@@ -96,19 +103,28 @@ def _copies(name: str, template: list[str], words: list[str], places: dict[str,
                 first = max(0, start - ahead)
                 pairs = align(template, words[first : max(0, start + size + behind)])
                 if len(pairs) >= least:
-                    finds.add((name, first + pairs[0][1], first + pairs[-1][1] + 1, len(pairs)))
+                    begin, end = first + pairs[0][1], first + pairs[-1][1] + 1
+                    if _holds(words[begin:end], phrases):
+                        finds.add((name, begin, end, len(pairs)))
             if len(finds) > before:
                 break
     # Other words in between count against a find, else parts of two copies could pass for one.
     return _apart(list(finds), lambda f: (f[2] - f[1] - 2 * f[3], f[1]))
 
 
-def scan(text: str, templates: dict[str, list[str]], coverage: float = COVERAGE) -> list[tuple[str, int, int, float]]:
+def split_words(text: str) -> list[str]:
+    return [w.lower() for w in _WORD.findall(text)]
+
+
+def scan(
+    text: str, templates: dict[str, list[str]], coverage: float = COVERAGE, names: dict[str, list[str]] = NAMES
+) -> list[tuple[str, int, int, float]]:
     """Licences in a text: name, start and end (code points) and coverage, by place.
 
     Stretches are aligned around so many of a template's words, the rarest in
     the text, that every copy holds one of them.  Of overlapping finds the one
-    with more words in place stays.
+    with more words in place stays.  ``names`` lists the phrases that a copy of
+    a licence must hold, so that none passes for a relative.
     """
     tokens = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in tokens]
@@ -121,23 +137,29 @@ def scan(text: str, templates: dict[str, list[str]], coverage: float = COVERAGE)
         if not places:
             for i, w in enumerate(words):
                 places.setdefault(w, []).append(i)
-        found += _copies(name, template, words, places, coverage)
+        found += _copies(name, template, words, places, coverage, [split_words(p) for p in names.get(name, ())])
     chosen = _apart(found, lambda f: (-f[3], f[1], f[0]))
     return [(name, tokens[a][0], tokens[b - 1][1], n / len(templates[name])) for name, a, b, n in chosen]
 
 
-def find_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, text: str = "text", coverage: float = COVERAGE) -> DataFrame:
+def find_licenses(
+    docs: DataFrame,
+    licenses: dict[str, str] = LICENSES,
+    text: str = "text",
+    coverage: float = COVERAGE,
+    names: dict[str, list[str]] = NAMES,
+) -> DataFrame:
     """``row`` (a struct of all columns of ``docs``) and ``found``: the licences in each text.
 
     NULL and empty texts have an empty list; repeated rows are scanned one by one.
     """
-    templates = {name: [w.lower() for w in _WORD.findall(t)] for name, t in licenses.items()}
+    templates = {name: split_words(t) for name, t in licenses.items()}
 
     @F.pandas_udf(FOUND)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         fields = ("license", "start", "end", "coverage")
         for batch in batches:
-            yield pd.Series([[dict(zip(fields, f)) for f in scan(t, templates, coverage)] for t in batch], dtype="object")
+            yield pd.Series([[dict(zip(fields, f)) for f in scan(t, templates, coverage, names)] for t in batch], dtype="object")
 
     return docs.select(F.struct("*").alias("row"), found(text_or_empty(docs[text])).alias("found"))
 

@@ -8,6 +8,7 @@ LICENSES = {
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
     "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-4.0 short notice": "Licensed under CC BY 4.0.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
@@ -27,6 +28,15 @@ LICENSES = {
         "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
         "materials provided with the distribution."
     ),
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission."
+    ),
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at "
@@ -38,3 +48,17 @@ LICENSES = {
         "option) any later version."
     ),
 }
+
+#: Words that tell a licence from its relatives.  A copy holds them as they stand, without others in between.
+NAMES = {
+    "MIT notice": ["MIT License"],
+    "Apache-2.0 notice": ["Apache License", "Version 2.0"],
+    "GPL-3.0 notice": ["GNU General Public License", "version 3"],
+    "CC-BY-NC-4.0 notice": ["CC BY-NC 4.0"],
+    "CC-BY-SA-4.0 notice": ["CC BY-SA 4.0"],
+    "CC-BY-4.0 notice": ["Creative Commons Attribution 4.0"],
+    "CC-BY-4.0 short notice": ["CC BY 4.0"],
+    "BSD-3-Clause": ["endorse or promote"],
+    "Apache-2.0": ["Apache License", "Version 2.0"],
+    "GPL-3.0-or-later": ["GNU General Public License", "version 3"],
+}

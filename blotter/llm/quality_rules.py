@@ -16,13 +16,21 @@ from blotter.llm.text import WORD, read_table, text_or_empty
 
 #: Words of a window that counts as repeated text.
 WINDOW = 8
-#: Frequent function words of English, German, Spanish and French.
+#: Frequent function words of English, German, Spanish, French, Portuguese, Italian and Dutch.
 STOP_WORDS = (
     "the of and to in is that it for on with as are by "
     "der die das und in zu den ist nicht von mit ein eine auf für "
     "de la que el en y los se del las un por con una para no "
-    "le les et des du est une qui dans au sur pour par il ne"
+    "le les et des du est une qui dans au sur pour par il ne "
+    "o a os as e do da um uma não com em ao mais "
+    "di che il non per sono si del della i gli "
+    "het een van en dat niet te op zijn"
 ).split()
+#: As they stand in sentences, headings and at their start.
+_SPELLINGS = sorted({spell(word) for word in STOP_WORDS for spell in (str.lower, str.capitalize, str.upper)})
+#: UTF-8 bytes beyond one per character and letter.  From the first value on, a text has more
+#: accents or other letters than the languages above; from the second, no spaces between words.
+OTHER_LETTERS, UNSPACED = 0.04, 1.5
 #: Measure, least and greatest allowed value; None leaves that side open.
 THRESHOLDS = [
     ("mean_word_chars", 2.0, 16.0),
@@ -62,6 +70,8 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     (``#*$%&|<>``), n_dup_lines (lines that equal an earlier one), n_repeat_words
     (words in windows of eight words that occur more than once).  Shares are
     double and 0 for a text without words.  NULL counts as an empty text.
+    stop_word_share is NULL for texts in the letters of languages without a
+    word list, mean_word_chars for those in scripts without spaces.
     """
     texts = docs.select(F.struct("*").alias("row"), text_or_empty(docs[text]).alias("txt"))
     words = texts.withColumns(
@@ -84,6 +94,8 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     def share(count: Column) -> Column:
         return F.when(n_words > 0, count / n_words).otherwise(0.0)
 
+    more_bytes = F.octet_length("txt") - F.length("txt")
+
     counted = repeated.select(
         "row",
         n_words.cast("long").alias("n_words"),
@@ -92,8 +104,9 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.when(F.size("repeated") > 0, _covered(F.col("repeated"), WINDOW)), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
+        more_bytes.alias("more_bytes"),
         share(F.regexp_count("txt", F.lit("!!"))).alias("shouted_share"),
-        share(F.size(F.filter("words", lambda w: w.isin(STOP_WORDS)))).alias("stop_word_share"),
+        share(F.size(F.filter("words", lambda w: w.isin(_SPELLINGS)))).alias("stop_word_share"),
         share(
             F.size(
                 F.filter(
@@ -105,7 +118,10 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     return counted.withColumns(
         {
-            "mean_word_chars": F.when(F.col("n_words") > 0, F.col("word_chars") / F.col("n_words")).otherwise(0.0),
+            "stop_word_share": F.when(F.col("more_bytes") <= OTHER_LETTERS * F.col("word_chars"), F.col("stop_word_share")),
+            "mean_word_chars": F.when(F.col("n_words") == 0, 0.0).when(
+                F.col("more_bytes") < UNSPACED * F.col("word_chars"), F.col("word_chars") / F.col("n_words")
+            ),
             "symbols_per_word": F.when(F.col("n_words") > 0, F.col("n_symbols") / F.col("n_words")).otherwise(0.0),
             "duplicate_line_share": F.when(F.col("n_lines") > 0, F.col("n_dup_lines") / F.col("n_lines")).otherwise(0.0),
         }
@@ -113,10 +129,10 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def within(thresholds: list[tuple[str, float | None, float | None]]) -> Column:
-    """One condition that holds when every measure keeps to its bounds."""
+    """One condition that holds when every measure keeps to its bounds; NULL, a measure that does not apply, does."""
     bounds = [F.col(m) >= low for m, low, _ in thresholds if low is not None]
     bounds += [F.col(m) <= high for m, _, high in thresholds if high is not None]
-    return reduce(lambda a, b: a & b, bounds, F.lit(True))
+    return reduce(lambda a, b: a & F.coalesce(b, F.lit(True)), bounds, F.lit(True))
 
 
 def judge_quality(docs: DataFrame, text: str = "text", thresholds: list = THRESHOLDS) -> DataFrame:
