@@ -14,10 +14,12 @@ from blotter.plans import (
     areas,
     cleaning,
     comparison,
+    dashboard,
     delays,
     districts,
     history,
     hours,
+    level_shifts,
     missing_areas,
     models,
     places,
@@ -25,12 +27,13 @@ from blotter.plans import (
     quality,
     refresh,
     regions,
+    series,
     significance,
     sql_script,
     storage,
     trends,
 )
-from blotter.streaming import alerts, hourly
+from blotter.streaming import alerts, hourly, totals
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -89,6 +92,11 @@ REPORTS: dict[str, Report] = {
     "recent_days_completeness": delays.recent_days_completeness,
     "significant_hotspots": significance.significant_hotspots,
     "areas_from_coordinates": missing_areas.areas_from_coordinates,
+    "crime_series": series.crime_series,
+    "near_repeat_pattern": series.near_repeat_pattern,
+    "district_level_shifts": level_shifts.district_level_shifts,
+    "dashboard_summary": dashboard.dashboard_summary,
+    "live_district_totals": totals.live_district_totals,
     "partitioned_incident_store": storage.partitioned_incident_store,
     "sql_filtered_data": sql_script.sql_filtered_data,
     "sql_date_time": sql_script.sql_date_time,
