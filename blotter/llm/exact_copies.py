@@ -136,11 +136,19 @@ def match_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", table
     classes = matched[0]
     for more in matched[1:]:
         classes = classes.unionByName(more)
-    classes = classes.select("first", F.col("n").alias("group_size"), F.col("best").alias("keep"), F.col("best_number").alias("keep_number"))
+    # Only texts with copies need to be looked up.  Stored, so that Spark sees how few they are and leaves the other texts where they lie.
+    copied = classes.where("n > 1").select("first", F.col("n").alias("group_size"), F.col("best").alias("keep"), F.col("best_number").alias("keep_number"))
+    copied.write.parquet(f"{folder}/copied")
     return (
-        stored.select("row", "number", "first", "text_sha256")
-        .join(classes, "first")
-        .select("row", "keep", "group_size", (F.col("number") == F.col("keep_number")).alias("kept"), "text_sha256")
+        stored.select("row", "number", "first", "best", "text_sha256")
+        .join(spark.read.schema(copied.schema).parquet(f"{folder}/copied"), "first", "left")
+        .select(
+            "row",
+            F.coalesce("keep", "best").alias("keep"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            F.coalesce(F.col("number") == F.col("keep_number"), F.lit(True)).alias("kept"),
+            "text_sha256",
+        )
     )
 
 

@@ -182,13 +182,19 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     placed = stored.select("number", F.col("row")[key].alias("key"), "node").join(roots, "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
     first = F.struct(F.col("key").isNull().alias("unknown"), "key", "number")
-    groups = placed.where("root is not null").groupBy("root").agg(F.min(first).alias("first"))
-    decided = placed.join(groups, "root", "left").select(
-        "number",
-        F.coalesce("first.key", "key").alias("component"),
-        F.coalesce(F.col("first.number") == F.col("number"), F.lit(True)).alias("kept"),
+    groups = placed.where("root is not null").groupBy("root").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("n"))
+    grouped = placed.join(groups.where("n > 1"), "root").select(
+        "number", F.col("first.key").alias("component"), (F.col("first.number") == F.col("number")).alias("kept")
+    )
+    # Stored, so that Spark sees how few rows are in a group with others and leaves the other texts where they lie.
+    grouped.write.parquet(f"{folder}/grouped")
+    decided = spark.read.schema(grouped.schema).parquet(f"{folder}/grouped")
+    return stored.join(decided, "number", "left").select(
+        "row",
+        "n_shingles",
+        F.coalesce("component", F.col("row")[key]).alias("component"),
+        F.coalesce("kept", F.lit(True)).alias("kept"),
     )
-    return stored.select("row", "n_shingles", "number").join(decided, "number").drop("number")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
