@@ -14,7 +14,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.workspace import ensure_checkpoint_dir
+from blotter.workspace import ensure_checkpoint_dir, stored
 
 
 def near_pairs(points: DataFrame, others: DataFrame, reach: Mapping[str, int]) -> DataFrame:
@@ -55,7 +55,8 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", F.col("group").alias("before"), F.least("group", "offer").alias("group")
         )
         named = stepped.select(F.col("node").alias("group"), F.col("group").alias("further"))
-        stepped = stepped.join(named, "group").select("node", "before", F.least("group", "further").alias("group")).checkpoint()
+        stepped = stepped.join(named, "group").select("node", "before", F.least("group", "further").alias("group"))
+        stepped = stored(stepped, "connected_groups")
         groups = stepped.select("node", "group")
         if stepped.where("group < before").isEmpty():
             return groups

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.workspace import ensure_checkpoint_dir
+from blotter.workspace import ensure_checkpoint_dir, stored
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -47,7 +47,7 @@ def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     the region's smallest cell (by ``cell_lat``, then ``cell_lon``).  Each
     step also lets a cell take the label of the cell its label names
     (pointer jumping), which cuts the steps needed on long chains.  Labels
-    are checkpointed every two steps so the plan does not grow with the
+    are stored every two steps so the plan does not grow with the
     rounds, and the loop stops at the first round that changes nothing.
 
     Returns ``cells`` with ``region_lat`` and ``region_lon``.
@@ -74,15 +74,11 @@ def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         "cell_lat", "cell_lon", F.struct(F.col("cell_lat").alias("lat"), F.col("cell_lon").alias("lon")).alias("label")
     )
     for _ in range(max_rounds):
-        # two propagation steps per checkpoint: half the jobs, at most one idle step at the end
+        # two propagation steps per stored result: half the jobs, at most one idle step at the end
         stepped = _propagate(_propagate(labels, edges), edges)
         old = labels.select("cell_lat", "cell_lon", F.col("label").alias("old"))
-        updated = (
-            stepped.join(old, ["cell_lat", "cell_lon"])
-            .withColumn("__changed", F.col("label") < F.col("old"))
-            .drop("old")
-            .checkpoint(eager=True)
-        )
+        updated = stepped.join(old, ["cell_lat", "cell_lon"]).withColumn("__changed", F.col("label") < F.col("old")).drop("old")
+        updated = stored(updated, "connected_regions")
         changed = updated.where(F.col("__changed")).limit(1).count()
         labels = updated.drop("__changed")
         if changed == 0:

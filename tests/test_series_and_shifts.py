@@ -14,6 +14,7 @@ from conftest import assert_same
 
 from blotter.operators.level_shifts import level_periods
 from blotter.operators.space_time import connected_groups, dense_series
+from blotter.operators.spatial import connected_regions
 from blotter.plans import inputs
 from blotter.plans.level_shifts import weekly_levels
 from blotter.plans.series import near_repeat_counts
@@ -69,6 +70,17 @@ def test_a_long_chain_is_one_group(spark):
     assert {(r["node"], r["group"]) for r in connected_groups(nodes, edges).collect()} == {(i, 0 if i <= 120 else 121) for i in range(200)}
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
+    chain = spark.range(60)
+    groups = connected_groups(chain.toDF("node"), chain.selectExpr("id AS a", "id + 1 AS b").where("b < 60"))
+    regions = connected_regions(chain.selectExpr("int(id) AS cell_lat", "int(id) AS cell_lon"))
+    for found in (groups, regions):
+        found.explain(mode="cost")
+        plan = capsys.readouterr().out
+        # Spark writes sizes beyond 2,048 EiB with an exponent.
+        assert "sizeInBytes=" in plan and "E+" not in plan
+
+
 def test_near_repeat_pairs_equal_a_plain_count(spark):
     events = _events(7, 120, 900, 60)
     rows = {(r["max_distance"], r["max_days"]): r for r in near_repeat_counts(spark.createDataFrame(events, EVENTS)).collect()}
