@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import date_part, strict_date
@@ -27,22 +27,52 @@ FROM incidents GROUP BY CUBE (month, "District", "Primary_Type")
 """
 
 
+def _mark_places(counted: DataFrame) -> tuple[DataFrame, Column]:
+    """``counted`` with a mark on one row per place and group of each grouping, and the number of places in a row of its cube.
+
+    Every grouping is the beginning of one of three orders of the columns, so
+    the rows of a place are sorted three times, not once per grouping.
+    """
+    marks = {}
+    for i in range(len(DIMENSIONS)):
+        order = DIMENSIONS[i:] + DIMENSIONS[:i]
+        rows = Window.partitionBy("place").orderBy(*order)
+        first, found = F.row_number().over(rows) == 1, {}
+        for size in range(len(order)):
+            if size:
+                first = first | ~F.lag(order[size - 1]).over(rows).eqNullSafe(F.col(order[size - 1]))
+            kept = frozenset(order[:size])
+            if kept not in marks:
+                marks[kept] = f"first_{len(marks)}"
+                found[marks[kept]] = (first & F.col("place").isNotNull()).cast("int")
+        counted = counted.withColumns(found)
+    # Rows are already distinct by all columns and the place.
+    places = F.count("place")
+    for kept, mark in marks.items():
+        dropped = sum(1 << i for i, c in enumerate(reversed(DIMENSIONS)) if c not in kept)
+        places = F.when(F.grouping_id() == dropped, F.sum(mark)).otherwise(places)
+    return counted, places
+
+
 def summarise(incidents: DataFrame) -> DataFrame:
     """Incidents, arrests and distinct places for every combination of month, district and category, and all subtotals.
 
     ``level`` names the columns that a row is grouped by; the others are NULL.
-    Rows are counted per place first, so the subtotals work on these counts.
+    Rows are counted per place first.  One row of each place in a group is then
+    marked, so distinct places are a sum, and no task has to hold the places of
+    all groupings at once.
     """
     month = F.date_format(strict_date(date_part("Date")), "yyyy-MM").alias("month")
     place = F.when(F.col("Location") != "NaN", F.col("Location")).alias("place")
     rows = incidents.select(month, "District", F.col("Primary Type").alias("Primary_Type"), place, "Arrest")
     counted = rows.groupBy(*DIMENSIONS, "place").agg(F.count(F.lit(1)).alias("n"), F.count_if("Arrest").alias("arrests"))
+    marked, locations = _mark_places(counted)
     named = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in DIMENSIONS])
-    cube = counted.cube(*DIMENSIONS).agg(
+    cube = marked.cube(*DIMENSIONS).agg(
         named.alias("level"),
         F.sum("n").alias("incident_count"),
         F.sum("arrests").alias("arrest_count"),
-        F.count_distinct("place").alias("location_count"),
+        locations.alias("location_count"),
     )
     level = F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level")
     # A table without incidents still has a grand total.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 import tempfile
 
 import numpy as np
@@ -16,6 +17,7 @@ from blotter.operators.level_shifts import level_periods
 from blotter.operators.space_time import connected_groups, dense_series
 from blotter.operators.spatial import connected_regions
 from blotter.plans import inputs
+from blotter.plans.dashboard import summarise
 from blotter.plans.level_shifts import weekly_levels
 from blotter.plans.series import near_repeat_counts
 from blotter.sources.incidents import read_incidents
@@ -148,3 +150,22 @@ def test_live_totals_survive_a_stop_and_any_order(spark, odd):
     start_district_totals(spark, source, f"{work}/checkpoint", work, max_files_per_trigger=1).awaitTermination()
     assert_same(district_totals(spark, work), odd, LIVE_DISTRICT_TOTALS_SQL)
 
+
+def test_summary_counts_places_without_holding_them_for_all_groupings(spark, capsys):
+    rnd = random.Random(5)
+    rows = [
+        (rnd.choice(["01/05/2020", "02/05/2020", None]), rnd.choice([1, 2, None]), rnd.choice(["THEFT", "ARSON", None]), rnd.choice(["a", "b", "c", "NaN", None]), True)
+        for _ in range(60)
+    ]
+    found = summarise(spark.createDataFrame(rows, "Date string, District int, `Primary Type` string, Location string, Arrest boolean"))
+    places = {}
+    for date, district, kind, place, _ in rows:
+        values = {"month": date and f"2020-{date[:2]}", "District": district, "Primary_Type": kind}
+        for kept in itertools.chain.from_iterable(itertools.combinations(values, n) for n in range(4)):
+            group = ("+".join(kept) or "all", *[values[c] if c in kept else None for c in values])
+            places.setdefault(group, set()).update({place} - {"NaN", None})
+    assert {(r["level"], r["month"], r["District"], r["Primary_Type"]): r["location_count"] for r in found.collect()} == {g: len(p) for g, p in places.items()}
+
+    found.explain()
+    keys = re.findall(r"keys=\[([^]]*grouping_id[^]]*)]", capsys.readouterr().out)
+    assert keys and not any("place" in k for k in keys)
