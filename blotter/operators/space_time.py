@@ -17,20 +17,28 @@ from pyspark.sql import functions as F
 from blotter.workspace import ensure_checkpoint_dir, stored
 
 
-def near_pairs(points: DataFrame, others: DataFrame, reach: Mapping[str, int]) -> DataFrame:
+def near_pairs(
+    points: DataFrame, others: DataFrame, reach: Mapping[str, int], sides: Mapping[str, int] | None = None, ahead: str | None = None
+) -> DataFrame:
     """Pairs of a row of ``points`` and one of ``others`` that differ by at most ``reach[c]`` in every column ``c``.
 
     The columns hold whole numbers.  Those of ``others`` get the prefix ``near_``.
+    ``sides`` are the sides of the grid cells, as long as the reach if not given:
+    with long ones a point is copied to fewer cells, with short ones it meets
+    fewer rows out of reach.  In the column ``ahead``, only others with at least
+    the point's value count, so a table paired with itself has half the pairs.
     """
+    sides = dict(reach) | dict(sides or {})
+    back = {c: 0 if c == ahead else most for c, most in reach.items()}
     probes, held = points, others.select(*[F.col(c).alias(f"near_{c}") for c in others.columns])
     for c, most in reach.items():
-        size = max(most, 1)
-        cells = F.sequence(F.floor((F.col(c) - most) / size), F.floor((F.col(c) + most) / size))
+        size = max(sides[c], 1)
+        cells = F.sequence(F.floor((F.col(c) - back[c]) / size), F.floor((F.col(c) + most) / size))
         probes = probes.withColumn(f"cell_{c}", F.explode(cells))
         held = held.withColumn(f"cell_{c}", F.floor(F.col(f"near_{c}") / size))
     met = probes.join(held, [f"cell_{c}" for c in reach])
     for c, most in reach.items():
-        met = met.where(F.abs(F.col(c) - F.col(f"near_{c}")) <= most)
+        met = met.where((F.col(f"near_{c}") - F.col(c)).between(-back[c], most))
     return met.drop(*[f"cell_{c}" for c in reach])
 
 

@@ -103,23 +103,27 @@ def near_repeat_counts(events: DataFrame) -> DataFrame:
     distance = _band(square_distance(), tuple(d * d for d in DISTANCE_BANDS), DISTANCE_BANDS).alias("max_distance")
     days = _band(F.abs(F.col("day") - F.col("near_day")), TIME_BANDS, TIME_BANDS).alias("max_days")
 
-    def count_pairs(reach: dict[str, int], bands: list[Column], name: str) -> DataFrame:
+    def count_pairs(reach: dict[str, int], sides: dict[str, int], bands: list[Column], name: str) -> DataFrame:
         held = spots.groupBy(*reach).agg(F.sum("n").alias("n"))
         itself = F.lit(True)
         for c in reach:
             itself = itself & (F.col(c) == F.col(f"near_{c}"))
-        # Every pair is met from both sides.
-        twice = F.col("n") * (F.col("near_n") - F.when(itself, 1).otherwise(0))
-        banded = near_pairs(held, held, reach).select(*bands, twice.alias("twice")).dropna()
+        # A pair with equal values in the first column is met from both sides, any other once.
+        first = next(iter(reach))
+        weight = F.when(F.col(first) == F.col(f"near_{first}"), 1).otherwise(2)
+        twice = weight * F.col("n") * (F.col("near_n") - F.when(itself, 1).otherwise(0))
+        banded = near_pairs(held, held, reach, sides, ahead=first).select(*bands, twice.alias("twice")).dropna()
         return banded.groupBy(*[c for c in banded.columns if c != "twice"]).agg(F.expr("sum(twice) div 2").alias(name))
 
     in_place, in_time = {"x": farthest, "y": farthest}, {"day": longest}
+    # Few places have events within the same weeks, so long cells save copies; at any time many do, and short ones save pairs.
+    long, short = {"x": 2 * farthest, "y": 2 * farthest}, {"x": farthest // 2}
     bands = events.sparkSession.range(1).select(F.explode(F.lit(list(DISTANCE_BANDS))).alias("max_distance"))
     bands = bands.select("max_distance", F.explode(F.lit(list(TIME_BANDS))).alias("max_days"))
     counted = (
-        bands.join(count_pairs(in_place | in_time, [distance, days], "pair_count"), ["max_distance", "max_days"], "left")
-        .join(count_pairs(in_place, [distance], "at_distance"), "max_distance", "left")
-        .join(count_pairs(in_time, [days], "in_time"), "max_days", "left")
+        bands.join(count_pairs(in_time | in_place, long, [distance, days], "pair_count"), ["max_distance", "max_days"], "left")
+        .join(count_pairs(in_place, short, [distance], "at_distance"), "max_distance", "left")
+        .join(count_pairs(in_time, {}, [days], "in_time"), "max_days", "left")
         .fillna(0)
     )
     total = F.coalesce(spots.agg(F.sum("n").cast("double")).scalar(), F.lit(0.0))

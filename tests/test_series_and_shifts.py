@@ -14,7 +14,7 @@ import pytest
 from conftest import assert_same
 
 from blotter.operators.level_shifts import level_periods
-from blotter.operators.space_time import connected_groups, dense_series
+from blotter.operators.space_time import connected_groups, dense_series, near_pairs
 from blotter.operators.spatial import connected_regions
 from blotter.plans import inputs
 from blotter.plans.dashboard import summarise
@@ -83,6 +83,30 @@ def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
         assert "sizeInBytes=" in plan and "E+" not in plan
 
 
+@pytest.mark.parametrize("sides", [None, {"x": 3}, {"x": 20, "day": 9}])
+def test_near_pairs_meet_once_when_looking_ahead(spark, sides):
+    events = [e[1:] for e in _events(9, 90, 40, 30)]
+    table = spark.createDataFrame([*events, (None, 1, 1), (1, 1, None)], "x long, y long, day long")
+    near = [(*a, *b) for a in events for b in events if abs(a[0] - b[0]) <= 10 and abs(a[2] - b[2]) <= 4]
+    both = near_pairs(table, table, {"x": 10, "day": 4}, sides)
+    ahead = near_pairs(table, table, {"x": 10, "day": 4}, sides, ahead="x")
+    assert sorted(map(tuple, both.collect())) == sorted(near)
+    assert sorted(map(tuple, ahead.collect())) == sorted(p for p in near if p[3] >= p[0])
+
+
+def test_near_repeat_forms_each_pair_once(spark, monkeypatch):
+    formed = []
+
+    def watched(*args, **options):
+        formed.append(near_pairs(*args, **options))
+        return formed[-1]
+
+    monkeypatch.setattr("blotter.plans.series.near_pairs", watched)
+    # All within reach of each other, with different coordinates and days.
+    near_repeat_counts(spark.createDataFrame([(i, 3 * i, 2 * i, i) for i in range(20)], EVENTS))
+    assert [pairs.count() for pairs in formed] == [20 * 21 / 2] * 3
+
+
 def test_near_repeat_pairs_equal_a_plain_count(spark):
     events = _events(7, 120, 900, 60)
     rows = {(r["max_distance"], r["max_days"]): r for r in near_repeat_counts(spark.createDataFrame(events, EVENTS)).collect()}
