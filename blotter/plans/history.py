incident_history: shuffle the rows once, by incident, for both steps

Symptom: Building the history moves every row with all its columns over the network twice.
Evidence: The plan had one exchange by ID and stamp to merge repeated rows, and another by ID to chain the versions; the profiler showed 422 MB shuffled and 501 CPU seconds a GB on its larger tables.
Fix: Rows are dealt out by ID alone, which suits both steps and needs one sort. IDs that hold over a hundredth of all rows are still merged within the reading tasks first, so many repeats of one incident don't pile up in one task.
Effect: at 1 GB of input CPU 650 -> 550 s, shuffle 4.35 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.87 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 403 -> 327 MB; at 6 GB of input CPU 2183 -> 1881 s, shuffle 26.28 -> 11.78 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.23 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 570 -> 327 MB; with hot keys, at 1 GB of input CPU 590 -> 490 s, shuffle 4.30 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.86 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 403 -> 327 MB.

@@ -12,7 +12,11 @@ from blotter.sources.incidents import incident_updates
 from blotter.workspace import fresh_dir
 
 
-def version_chains(rows: DataFrame, key: str = "ID", stamp: str = "Updated On") -> DataFrame:
+#: Keys are dealt into this many slices to find out where rows crowd.
+_SLICES = 1000
+
+
+def version_chains(rows: DataFrame, key: str = "ID", stamp: str = "Updated On", crowd: int = 100_000) -> DataFrame:
     """All distinct versions of every ``key``, with all columns of ``rows``.
 
     Rows with equal key and well-formed ``stamp`` are one version (those without
@@ -20,13 +24,26 @@ def version_chains(rows: DataFrame, key: str = "ID", stamp: str = "Updated On")
     column with NULL lowest.  Adds ``version`` (from 1), ``valid_from``,
     ``valid_to`` (start of the next version), ``is_current`` and ``changed``: the
     columns but ``stamp`` whose values differ from the version before.
+
+    Rows are shuffled once, by key, which serves both steps.  Keys that hold over
+    a hundredth of all rows, and more than ``crowd``, may do so by mere repeats,
+    so theirs are first brought down to versions within the tasks that read them.
     """
     columns = rows.columns
     seconds = strict_stamp_seconds(F.col(f"`{stamp}`"))
     # Positions instead of names: names may hold spaces and dots.
     row = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
-    # Repeated rows meet in the tasks first, so a row with many copies is shuffled once per task.
-    versions = rows.groupBy(F.col(f"`{key}`").alias("key"), seconds.alias("stamp")).agg(F.max(row).alias("row"))
+
+    def greatest(some: DataFrame) -> DataFrame:
+        return some.groupBy(F.col(f"`{key}`").alias("key"), seconds.alias("stamp")).agg(F.max(row).alias("row"))
+
+    part = F.pmod(F.hash(F.col(f"`{key}`")), F.lit(_SLICES))
+    sizes = {r["part"]: r["count"] for r in rows.groupBy(part.alias("part")).count().collect()}
+    crowded = [k for k, n in sizes.items() if n > max(crowd, sum(sizes.values()) // 100)]
+    if crowded:
+        combined = greatest(rows.where(part.isin(crowded))).select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(columns)])
+        rows = rows.where(~part.isin(crowded)).unionByName(combined)
+    versions = greatest(rows.repartition(F.col(f"`{key}`")))
     chain = Window.partitionBy("key").orderBy(F.asc_nulls_first("stamp"))
     linked = versions.select(
         "row",
