@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregates import join_on_keys
-from blotter.workspace import ensure_checkpoint_dir
+from blotter.workspace import ensure_checkpoint_dir, stored
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], value: str, widths: Sequence[int], name: str = "median") -> DataFrame:
@@ -40,7 +40,9 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str, widths: Sequen
         so_far = Window.partitionBy(*keys, "bucket").orderBy("next")
         totals = counts.withColumn("upto", F.sum("n").over(so_far))
         met = join_on_keys(found, totals, [*keys, "bucket"]).where("place > upto - n and place <= upto")
-        found = met.select(*keys, (F.col("place") - F.col("upto") + F.col("n")).alias("place"), F.col("next").alias("bucket")).checkpoint()
+        found = met.select(*keys, (F.col("place") - F.col("upto") + F.col("n")).alias("place"), F.col("next").alias("bucket"))
+        # Two rows a group: as Spark knows their size, the values stay where they are unless there are very many groups.
+        found = stored(found, "exact_medians")
         if width > 1:
             inside = rows.withColumn("bucket", F.floor(F.col("value") / width))
             inside = join_on_keys(inside, found.select(*keys, "bucket").distinct(), [*keys, "bucket"], "left_semi")

@@ -7,7 +7,9 @@ from statistics import median
 
 import pytest
 from pyspark.errors import AnalysisException
+from test_plans import plan_of
 
+from blotter.operators.aggregates import join_on_keys
 from blotter.operators.medians import exact_medians
 from blotter.operators.nearest import nearest_points
 from blotter.plans import refresh
@@ -99,3 +101,18 @@ def test_exact_medians_equal_sorting(spark):
     rows = [(k, v) for k, values in groups.items() for v in values] + [("hot", None), ("none", None)]
     result = exact_medians(spark.createDataFrame(rows, "k string, v long"), ["k"], "v", [1_000, 10, 1])
     assert {r.k: r["median"] for r in result.collect()} == {k: median(v) for k, v in groups.items()}
+
+
+def test_exact_medians_leave_the_values_where_they_are(spark, monkeypatch):
+    narrowed = []
+
+    def watched(left, right, keys, how="inner"):
+        joined = join_on_keys(left, right, keys, how)
+        if how == "left_semi":
+            narrowed.append(plan_of(joined, "simple"))
+        return joined
+
+    monkeypatch.setattr("blotter.operators.medians.join_on_keys", watched)
+    values = spark.range(5_000).selectExpr("concat('k', id % 7) AS k", "id * 37 % 5000 AS v")
+    exact_medians(values, ["k"], "v", [1_000, 10, 1])
+    assert len(narrowed) == 2 and all("BroadcastHashJoin" in plan for plan in narrowed)
